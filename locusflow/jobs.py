@@ -246,3 +246,132 @@ def snp_density_bins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snps_per_megabase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contigs.snps_per_megabase(first_calls_at(spark, tables_dir), catalog(spark, tables_dir))
+
+
+# --- per-record operators ------------------------------------------------------
+
+from locusflow.operators import approx, intervals, manifest as manifest_ops, panel, records as record_ops, samples  # noqa: E402
+
+
+def vcf_info_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.vcf_info_fields(records(spark, tables_dir))
+
+
+def vcf_sample_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samples.vcf_sample_fields(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def contig_validation_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.contig_validation_quarantine(records(spark, tables_dir), catalog(spark, tables_dir))
+
+
+def file_ingest_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest_ops.file_ingest_summary(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def repeated_registrations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest_ops.repeated_registrations(manifest(spark, tables_dir))
+
+
+def late_file_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manifest_ops.late_file_report(manifest(spark, tables_dir))
+
+
+def depth_source_discordance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.depth_source_discordance(records(spark, tables_dir), COVERAGE)
+
+
+def variant_class_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.variant_class_counts(records(spark, tables_dir))
+
+
+def split_multiallelic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.split_multiallelic(records(spark, tables_dir))
+
+
+def filter_status_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.filter_status_counts(records(spark, tables_dir), catalog(spark, tables_dir))
+
+
+def pass_quality_snps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.pass_quality_snps(records(spark, tables_dir), 30.0)
+
+
+def depth_histogram_by_contig_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.depth_histogram_by_contig(records(spark, tables_dir), 10)
+
+
+def indel_length_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.indel_length_distribution(records(spark, tables_dir))
+
+
+def region_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return record_ops.region_query(records(spark, tables_dir), "px1ch03", 1_000_000, 2_000_000)
+
+
+# --- samples and cohort --------------------------------------------------------------
+
+
+def genotype_counts_by_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samples.genotype_counts_by_sample(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def transition_transversion_by_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samples.transition_transversion_by_sample(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def sample_depth_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samples.sample_depth_stats(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def allele_balance_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samples.allele_balance_outliers(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def site_allele_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samples.site_allele_counts(records(spark, tables_dir))
+
+
+def cohort_site_carriers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samples.cohort_site_carriers(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+# --- panel, intervals, approximations ------------------------------------------------
+
+
+def known_site_annotation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.known_site_annotation(records(spark, tables_dir), known_sites(spark, tables_dir))
+
+
+def novel_snps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.novel_loci(first_calls_at(spark, tables_dir), known_sites(spark, tables_dir))
+
+
+def known_site_concordance_by_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel.known_site_concordance_by_sample(
+        records(spark, tables_dir), manifest(spark, tables_dir), known_sites(spark, tables_dir)
+    )
+
+
+def nearest_known_site_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.nearest_site(first_calls_at(spark, tables_dir), known_sites(spark, tables_dir))
+
+
+def inter_snp_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.consecutive_gaps(first_calls_at(spark, tables_dir))
+
+
+def merged_variant_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.merged_variant_intervals(records(spark, tables_dir))
+
+
+def snp_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.snp_clusters(records(spark, tables_dir), 10, 3)
+
+
+def approx_distinct_loci_by_contig_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_loci_by_contig(records(spark, tables_dir))
+
+
+def approx_depth_quantiles_by_contig_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_depth_quantiles_by_contig(records(spark, tables_dir))

@@ -28,11 +28,11 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate and output tables.
 
-    It is the folder named by ``spark.checkpoint.dir``, which every executor
-    can reach.  Jobs that must write somewhere of their own (published tables,
+    It is the folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``), which every executor can reach.  Jobs that must write somewhere of their own (published tables,
     restart points, stream state) put it below this folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share"
