@@ -375,3 +375,14 @@ def approx_distinct_loci_by_contig_job(spark: SparkSession, tables_dir: str) ->
 
 def approx_depth_quantiles_by_contig_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_depth_quantiles_by_contig(records(spark, tables_dir))
+
+
+from locusflow.cohort import pairs  # noqa: E402
+
+
+def sample_relatedness_ibs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.sample_relatedness_ibs(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def duplicate_sample_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pairs.duplicate_sample_pairs(records(spark, tables_dir), manifest(spark, tables_dir))
