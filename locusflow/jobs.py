@@ -16,8 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.operators import contigs, loci
+from locusflow.cohort import classifier, pairs, structure
+from locusflow.operators import approx, contigs, intervals, loci, panel, samples
+from locusflow.operators import manifest as manifest_ops
+from locusflow.operators import records as record_ops
 from locusflow.plans import extract, rename, report
+from locusflow.functions.vcf import first_sample_depth
 from locusflow.session import job_dir
 from locusflow.sources import dictionary, storage, vcf_text
 from locusflow.sources.records import (
@@ -250,8 +254,6 @@ def snps_per_megabase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- per-record operators ------------------------------------------------------
 
-from locusflow.operators import approx, intervals, manifest as manifest_ops, panel, records as record_ops, samples  # noqa: E402
-
 
 def vcf_info_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return record_ops.vcf_info_fields(records(spark, tables_dir))
@@ -377,12 +379,29 @@ def approx_depth_quantiles_by_contig_job(spark: SparkSession, tables_dir: str) -
     return approx.approx_depth_quantiles_by_contig(records(spark, tables_dir))
 
 
-from locusflow.cohort import pairs  # noqa: E402
-
-
 def sample_relatedness_ibs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.sample_relatedness_ibs(records(spark, tables_dir), manifest(spark, tables_dir))
 
 
 def duplicate_sample_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.duplicate_sample_pairs(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def variant_artifact_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return classifier.variant_artifact_scores(records(spark, tables_dir), known_sites(spark, tables_dir))
+
+
+def genotype_pca_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return structure.genotype_pca(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def sample_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return structure.sample_clusters(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def genotype_imputation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return structure.genotype_imputation(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def ld_pruning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return structure.ld_pruning(records(spark, tables_dir), manifest(spark, tables_dir))
