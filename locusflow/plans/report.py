@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from locusflow.operators.contigs import contig_summary, rename_contigs
+from locusflow.operators.contigs import contig_summary, filter_mapped_contigs_any, rename_contigs
 from locusflow.operators.loci import extract_first_calls
 from locusflow.sources.vcf_text import parse_vcf_lines, records_from_text
 
@@ -21,8 +21,14 @@ def variant_report(
     depth_source: str = "format",
     on_null: str = "drop",
 ) -> DataFrame:
-    """``chrom, n_snps, avg_pos`` per new contig name."""
-    extracted = extract_first_calls(records, coverage, depth_source, on_null)
+    """``chrom, n_snps, avg_pos`` per new contig name.
+
+    All rows of a locus share its contig, so rows of contigs the dictionary
+    drops are removed before the dedup (a broadcast semi-join on the map
+    side): they never enter the locus shuffle, and the first call of every
+    mapped locus is unchanged.
+    """
+    extracted = extract_first_calls(filter_mapped_contigs_any(records, names), coverage, depth_source, on_null)
     return contig_summary(rename_contigs(extracted, names))
 
 
