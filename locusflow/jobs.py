@@ -405,3 +405,7 @@ def genotype_imputation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ld_pruning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure.ld_pruning(records(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def contig_spelling_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contigs.contig_spelling_report(records(spark, tables_dir), catalog(spark, tables_dir))
