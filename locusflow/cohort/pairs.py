@@ -1,8 +1,8 @@
 """Pairwise sample statistics from block-wise genotype products.
 
 Comparing samples pair by pair at every locus would emit, for a locus called
-in k samples, k*(k-1)/2 rows.  Instead the genotypes are cut into blocks of
-the genome; inside a block the samples x loci matrix is small, and products of
+in k samples, k*(k-1)/2 rows.  Instead the loci are hashed into groups; inside
+a group the samples x loci matrix is of bounded size, and products of
 indicator matrices give, for every pair of samples present, the number of
 shared loci and the summed genotype distance in one numpy call.  Only these
 per-block sums leave the task, and one aggregate adds them up per pair.
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from locusflow.operators.samples import biallelic_genotypes
 
-BLOCK = 1_000_000
+#: Target size (samples x loci cells) of one group's genotype matrix.
+TARGET_CELLS = 4_000_000
 
 PAIR_SUMS_SCHEMA = "sample_a string, sample_b string, n_shared long, dist_sum long"
 
@@ -59,17 +60,38 @@ def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def pair_sums(genotypes: DataFrame, block: int = BLOCK) -> DataFrame:
+def locus_groups(genotypes: DataFrame, target_cells: int = TARGET_CELLS):
+    """A column assigning each locus to one of ``n`` hash groups, sized so that
+    (samples x loci per group) stays near ``target_cells``.
+
+    Sums over loci split over any partition of the loci, so groups need not
+    be contiguous; hashing spreads a dense region over many groups.  The
+    group count comes from one approximate distinct count of loci and the
+    number of samples.
+    """
+    stats = genotypes.agg(
+        F.approx_count_distinct(F.struct("chrom", "pos")).alias("loci"),
+        F.approx_count_distinct("sample_id").alias("samples"),
+    ).first()
+    loci_per_group = max(256, target_cells // max(int(stats["samples"] or 1), 1))
+    n = max(1, -(-int(stats["loci"] or 0) // loci_per_group))
+    return F.pmod(F.xxhash64("chrom", "pos"), F.lit(n))
+
+
+def pair_sums(genotypes: DataFrame, target_cells: int = TARGET_CELLS) -> DataFrame:
     """``sample_a < sample_b, n_shared, dist_sum`` (sum of ``|g_a - g_b|``) over shared loci.
 
     ``genotypes``: ``sample_id, chrom, pos, g`` with one row per sample and
-    locus.  Groups are ``(chrom, block)``, so a group's size is bounded by the
-    block width times the cohort size.
+    locus.  Loci are hashed into groups of bounded matrix size (see
+    :func:`locus_groups`); each group is one numpy product.
     """
     blocked = genotypes.select(
-        "chrom", F.floor(F.col("pos") / block).alias("b"), "pos", "sample_id", F.col("g").cast("int")
+        locus_groups(genotypes, target_cells).alias("grp"),
+        F.concat_ws(":", "chrom", F.col("pos").cast("string")).alias("pos"),
+        "sample_id",
+        F.col("g").cast("int"),
     )
-    partial = blocked.groupBy("chrom", "b").applyInPandas(
+    partial = blocked.groupBy("grp").applyInPandas(
         lambda pdf: _block_pair_sums(pdf), schema=PAIR_SUMS_SCHEMA
     )
     return partial.groupBy("sample_a", "sample_b").agg(
@@ -77,9 +99,9 @@ def pair_sums(genotypes: DataFrame, block: int = BLOCK) -> DataFrame:
     )
 
 
-def sample_relatedness_ibs(records: DataFrame, manifest: DataFrame, block: int = BLOCK) -> DataFrame:
+def sample_relatedness_ibs(records: DataFrame, manifest: DataFrame, target_cells: int = TARGET_CELLS) -> DataFrame:
     """``sample_a, sample_b, n_shared, ibs`` with ibs = mean of (2 - |g_a - g_b|) / 2 over shared loci."""
-    sums = pair_sums(biallelic_genotypes(records, manifest), block)
+    sums = pair_sums(biallelic_genotypes(records, manifest), target_cells)
     return sums.select(
         "sample_a",
         "sample_b",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.vcf import alt_allele_count, genotype_missing, genotype_parts
+from locusflow.cohort.pairs import locus_groups
 from locusflow.operators.samples import _fmt, biallelic_genotypes, sample_calls
 
 BLOCK = 1_000_000
@@ -51,16 +52,22 @@ def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def relationship_matrix(genotypes: DataFrame, block: int = BLOCK) -> DataFrame:
+def relationship_matrix(genotypes: DataFrame) -> DataFrame:
     """Genetic relationship entries ``sample_a <= sample_b, grm`` (mean of z_a * z_b over loci).
 
-    Missing genotypes count as the locus mean (z = 0).  Computed block by
-    block with numpy products and summed per pair.
+    Missing genotypes count as the locus mean (z = 0).  Loci are hashed into
+    groups of bounded matrix size; each group is one numpy product and the
+    products are summed per pair.
     """
     z = standardized_genotypes(genotypes)
     n_loci = z.select("chrom", "pos").distinct().count()
-    blocked = z.select("chrom", F.floor(F.col("pos") / block).alias("b"), "pos", "sample_id", "z")
-    parts = blocked.groupBy("chrom", "b").applyInPandas(_block_products, schema=GRM_SCHEMA)
+    blocked = z.select(
+        locus_groups(z).alias("grp"),
+        F.concat_ws(":", "chrom", F.col("pos").cast("string")).alias("pos"),
+        "sample_id",
+        "z",
+    )
+    parts = blocked.groupBy("grp").applyInPandas(_block_products, schema=GRM_SCHEMA)
     return parts.groupBy("sample_a", "sample_b").agg((F.sum("prod") / F.lit(max(n_loci, 1))).alias("grm"))
 
 

@@ -159,7 +159,9 @@ def summary_per_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def vcf_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vcf_text.vcf_scan(vcf_lines(spark, tables_dir))
+    out = job_dir(spark, "vcf_scan")
+    path, _ = vcf_text.scan_to_tables(vcf_lines(spark, tables_dir), f"{out}/records.parquet", f"{out}/quarantine.parquet")
+    return spark.read.parquet(path)
 
 
 def vcf_header_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +266,11 @@ def vcf_sample_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contig_validation_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return record_ops.contig_validation_quarantine(records(spark, tables_dir), catalog(spark, tables_dir))
+    out = job_dir(spark, "contig_validation_quarantine")
+    record_ops.split_clean_and_quarantined(
+        records(spark, tables_dir), catalog(spark, tables_dir), f"{out}/clean.parquet", f"{out}/quarantine.parquet"
+    )
+    return spark.read.parquet(f"{out}/quarantine.parquet").select("record_id", "chrom", "pos", "problem")
 
 
 def file_ingest_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

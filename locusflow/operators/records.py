@@ -162,8 +162,8 @@ def split_clean_and_quarantined(records: DataFrame, catalog: DataFrame, clean_pa
     staged = clean_path.rstrip("/") + "._checked"
     checked.write.mode("overwrite").partitionBy("_clean").parquet(staged)
     spark = records.sparkSession
-    spark.read.parquet(staged).where(F.col("_clean")).drop("_clean", "problem").write.mode("overwrite").parquet(clean_path)
-    spark.read.parquet(staged).where(~F.col("_clean")).drop("_clean").write.mode("overwrite").parquet(quarantine_path)
+    spark.read.parquet(staged).where(F.col("_clean").cast("boolean")).drop("_clean", "problem").write.mode("overwrite").parquet(clean_path)
+    spark.read.parquet(staged).where(~F.col("_clean").cast("boolean")).drop("_clean").write.mode("overwrite").parquet(quarantine_path)
 
 
 def region_query(records: DataFrame, chrom: str, start: int, end: int) -> DataFrame:

@@ -52,7 +52,8 @@ def extract_snps_from_text(
     """
     parsed = parse_vcf_lines(lines)
     if quarantine_path:
-        parsed.where(~F.col("_ok10")).select("file_path", "line_no", "line", "problem").write.mode(
+        problem = F.coalesce(F.col("problem"), F.lit("too_few_fields"))
+        parsed.where(~F.col("_ok10")).select("file_path", "line_no", "line", problem.alias("problem")).write.mode(
             "overwrite"
         ).parquet(quarantine_path)
     rows = extract_first_calls(records_from_text(parsed), coverage, "format", on_null)

@@ -74,6 +74,24 @@ def vcf_scan(lines: DataFrame) -> DataFrame:
     return _typed(parse_vcf_lines(lines).where(F.col("problem").isNull()))
 
 
+def scan_to_tables(lines: DataFrame, records_path: str, quarantine_path: str) -> tuple[str, str]:
+    """Write well-formed lines as typed records and the others, with their problem, apart.
+
+    The lines are parsed once into a staging table partitioned by whether
+    they are well-formed, and both outputs are read from it.
+    """
+    parsed = parse_vcf_lines(lines).withColumn("_ok", F.col("problem").isNull())
+    staged = records_path.rstrip("/") + "._parsed"
+    parsed.drop("_ok10").write.mode("overwrite").partitionBy("_ok").parquet(staged)
+    spark = lines.sparkSession
+    both = spark.read.parquet(staged)
+    _typed(both.where(F.col("_ok").cast("boolean"))).write.mode("overwrite").parquet(records_path)
+    both.where(~F.col("_ok").cast("boolean")).select("file_path", "line_no", "line", "problem").write.mode("overwrite").parquet(
+        quarantine_path
+    )
+    return records_path, quarantine_path
+
+
 def records_from_text(parsed: DataFrame) -> DataFrame:
     """Call-record rows (``record_id`` null) from lines an extraction accepts."""
     return _typed(parsed.where(F.col("_ok10"))).withColumn("record_id", F.lit(None).cast("bigint"))
