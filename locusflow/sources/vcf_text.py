@@ -174,3 +174,17 @@ def vcf_header(lines: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("length"),
     )
     return decls.unionByName(names)
+
+
+def read_vcf(spark, paths) -> DataFrame:
+    """Typed records of VCF files (plain or gzip, any splits): :func:`vcf_scan` over their lines."""
+    from locusflow.sources.text import read_numbered_lines
+
+    return vcf_scan(read_numbered_lines(spark, paths))
+
+
+def read_vcf_header(spark, paths) -> DataFrame:
+    """Header declarations and sample names of VCF files: :func:`vcf_header` over their lines."""
+    from locusflow.sources.text import read_numbered_lines
+
+    return vcf_header(read_numbered_lines(spark, paths))

@@ -202,3 +202,16 @@ def test_scan_and_quarantine(spark):
     assert scanned[7].id == "rs1" and scanned[7].format is None and scanned[7].samples == []
     bad = {r.line_no: r.problem for r in malformed_lines(lines).collect()}
     assert bad == {4: "too_few_fields", 5: "bad_pos", 7: "sample_count"}
+
+
+def test_read_vcf_files_equals_scan_of_lines(spark, scratch):
+    from locusflow.sources.vcf_text import read_vcf, read_vcf_header, vcf_header
+
+    os.makedirs(f"{scratch}/v")
+    with gzip.open(f"{scratch}/v/c.vcf.gz", "wt") as f:
+        f.write(_vcf_text())
+    lines = read_numbered_lines(spark, f"{scratch}/v")
+    assert rows_of(read_vcf(spark, f"{scratch}/v")) == rows_of(vcf_scan(lines))
+    header = {(r.kind, r.id, r.idx) for r in read_vcf_header(spark, f"{scratch}/v").collect()}
+    assert header == {("INFO", "DP", 0), ("contig", "cA", 0), ("sample", "S1", 0)}
+    assert read_vcf_header(spark, f"{scratch}/v").count() == vcf_header(lines).count()
