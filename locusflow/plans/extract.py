@@ -52,10 +52,16 @@ def extract_snps_from_text(
     """
     parsed = parse_vcf_lines(lines)
     if quarantine_path:
+        # Parse once: stage the split lines by whether the extraction accepts
+        # them, then read the quarantine and the records from the stage.
+        staged = quarantine_path.rstrip("/") + "._parsed"
+        parsed.write.mode("overwrite").partitionBy("_ok10").parquet(staged)
+        stage = spark.read.parquet(staged).withColumn("_ok10", F.col("_ok10").cast("boolean"))
         problem = F.coalesce(F.col("problem"), F.lit("too_few_fields"))
-        parsed.where(~F.col("_ok10")).select("file_path", "line_no", "line", problem.alias("problem")).write.mode(
+        stage.where(~F.col("_ok10")).select("file_path", "line_no", "line", problem.alias("problem")).write.mode(
             "overwrite"
         ).parquet(quarantine_path)
+        parsed = stage
     rows = extract_first_calls(records_from_text(parsed), coverage, "format", on_null)
     return storage.extract_sink(rows, source_path, coverage, out_dir)
 
