@@ -205,8 +205,10 @@ def rate_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     """
     rated = stored(text_statistics(docs), "text_statistics").withColumn("base_failed", base_failed())
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    share = known.count() / max_labelled  # so that about the wanted number is left before the exact limit
     sample = (
         rated.where("not base_failed")
+        .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= (1 << 20) / max(share, 1))
         .join(known, "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labelled)
