@@ -61,22 +61,24 @@ def _chunks(docs: DataFrame, buckets: int) -> DataFrame:
     """Rows of two kinds: a chunk's documents with their word positions, and its distinct words of one bucket."""
 
     def chunk_rows(chunk: int, doc_ids: list, counts: list, places: list, words: _Numbers) -> Iterator[dict]:
-        raw = [w.encode() for w in words]
-        bucket = np.fromiter((crc32(w) % buckets for w in raw), np.int64, len(raw))
-        order = np.array(sorted(range(len(raw)), key=lambda k: (bucket[k], raw[k])), np.int64)
-        place = np.empty(len(raw), np.int64)
-        place[order] = np.arange(len(raw))
-        numbers = np.concatenate(places) if places else np.zeros(0, np.int64)
-        yield {"chunk": chunk, "doc_ids": doc_ids, "counts": pack(np.array(counts)), "places": pack(place[numbers])}
-        starts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        raw, numbers = [w.encode() for w in words], np.concatenate(places)
+        words.clear()
+        bucket = np.fromiter((crc32(w) % buckets for w in raw), np.int32, len(raw))
+        order = np.lexsort((bucket, -np.bincount(numbers, minlength=len(raw))))  # frequent words first: small numbers pack well
+        rank = np.empty(len(raw), np.uint32)
+        rank[order] = np.arange(len(raw))
+        packed = {"doc_ids": doc_ids, "counts": pack(np.array(counts)), "places": pack(rank[numbers]), "buckets": pack(bucket[order])}
+        yield {"chunk": chunk} | packed
+        listed = order[np.argsort(bucket[order], kind="stable")]
+        starts = np.searchsorted(bucket[listed], np.arange(buckets + 1))
         for b in np.nonzero(np.diff(starts))[0]:
-            listed = b"\xff".join(raw[k] for k in order[starts[b] : starts[b + 1]])  # no UTF-8 text has this byte
-            yield {"chunk": chunk, "bucket": int(b), "words": zstandard.compress(listed, 3)}
+            joined = b"\xff".join(raw[k] for k in listed[starts[b] : starts[b + 1]])  # no UTF-8 text has this byte
+            yield {"chunk": chunk, "bucket": int(b), "words": zstandard.compress(joined, 3)}
 
-    schema = "chunk long, doc_ids array<long>, counts binary, places binary, bucket int, words binary"
+    schema = "chunk long, doc_ids array<long>, counts binary, places binary, buckets binary, bucket int, words binary"
     arrow = pa.schema([
-        ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("counts", pa.binary()),
-        ("places", pa.binary()), ("bucket", pa.int32()), ("words", pa.binary()),
+        ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("counts", pa.binary()), ("places", pa.binary()),
+        ("buckets", pa.binary()), ("bucket", pa.int32()), ("words", pa.binary()),
     ])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +89,7 @@ def _chunks(docs: DataFrame, buckets: int) -> DataFrame:
                 found = find(text.as_py() or "")
                 doc_ids.append(doc_id)
                 counts.append(len(found))
-                places.append(np.fromiter(map(words.__getitem__, found), np.int64, len(found)).astype(np.uint32))
+                places.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
                 chars += sum(map(len, found))
                 if chars > CHUNK_CHARS:
                     yield pa.RecordBatch.from_pylist(list(chunk_rows(chunk, doc_ids, counts, places, words)), arrow)
@@ -135,15 +137,17 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     encoded = _encode_words(words, ranks_path).groupBy("chunk").agg(
         F.sort_array(F.collect_list(F.struct("bucket", "id_counts", "ids"))).alias("encoded")
     )
-    texts = chunks.where("bucket is null").select("chunk", "doc_ids", "counts", "places")
+    texts = chunks.where("bucket is null").select("chunk", "doc_ids", "counts", "places", "buckets")
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                doc_ids, counts, places, encoded = (c[k].as_py() for c in batch.columns)
+                doc_ids, counts, places, bucket, encoded = (c[k].as_py() for c in batch.columns)
                 id_counts = np.concatenate([unpack(x["id_counts"]) for x in encoded or []] or [np.zeros(0, np.uint32)])
                 ids = np.concatenate([unpack(x["ids"]) for x in encoded or []] or [np.zeros(0, np.uint32)])
-                starts, places = np.cumsum(id_counts, dtype=np.int64) - id_counts, unpack(places)
+                listed = np.empty(len(id_counts), np.uint32)  # the words came back by bucket
+                listed[np.argsort(unpack(bucket), kind="stable")] = np.arange(len(id_counts))
+                starts, places = np.cumsum(id_counts, dtype=np.int64) - id_counts, listed[unpack(places)]
                 at, some, size = 0, ([], []), 0
                 for doc_id, count in zip(doc_ids, unpack(counts).tolist()):
                     here = places[at : at + count]
@@ -157,7 +161,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                         some, size = ([], []), 0
                 yield _rows(*some)
 
-    both = texts.join(encoded, "chunk", "left").select("doc_ids", "counts", "places", "encoded")
+    both = texts.join(encoded, "chunk", "left").select("doc_ids", "counts", "places", "buckets", "encoded")
     return both.mapInArrow(reassemble, "doc_id long, ids binary")
 
 
