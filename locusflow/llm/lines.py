@@ -7,7 +7,7 @@ form components, of which one line stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,7 @@ def signatures(lines: list[str]) -> np.ndarray:
 
 def stripped(line: Column) -> Column:
     """The line without ASCII white space at its ends."""
-    return F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    return F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _band_groups(lines: DataFrame, parts: int) -> DataFrame:
     return packed.groupBy("part").applyInArrow(group, "group long, key long").distinct()
 
 
-def similar_links(lines: list[tuple[int, str]], similar: float) -> Iterator[tuple[int, int]]:
+def similar_links(lines: Iterable[tuple[int, str]], similar: float) -> Iterator[tuple[int, int]]:
     """Links between keys that connect lines as all pairs with Jaccard similarity ``similar`` would.
 
     Breadth-first: a line is compared with those not reached yet, so a group of
@@ -150,11 +150,13 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     groups = stored(_band_groups(texts, parts), "line_groups")
     alike = groups.join(texts.join(groups.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")), "key")
 
-    def verify(rows: pa.Table) -> pa.Table:
-        links = list(similar_links(list(zip(rows["key"].to_pylist(), rows["line"].to_pylist())), similar))
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [link for keys, lines in zip(*(c.to_pylist() for c in batch.columns)) for link in similar_links(zip(keys, lines), similar)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    same = connected_components(alike.groupBy("group").applyInArrow(verify, "a long, b long"))
+    members = alike.groupBy("group").agg(F.collect_list(F.struct("key", "line")).alias("lines")).select("lines.key", "lines.line")
+    same = connected_components(members.mapInArrow(verify, "a long, b long"))
     places = texts.select("doc_id", "line_no", "key").join(same, F.col("key") == F.col("node"), "left")
     places = stored(places.select("doc_id", "line_no", F.coalesce("component", "key").alias("class")), "line_places")
     first = places.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("kept"), F.count("*").alias("n"))
