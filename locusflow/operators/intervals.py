@@ -38,26 +38,30 @@ def nearest_site(loci: DataFrame, sites: DataFrame, block: int = BLOCK) -> DataF
     per_block = s.groupBy("chrom", "b").agg(F.min("pos").alias("kmin"), F.max("pos").alias("kmax"))
     q_blocks = q.select("chrom", "b").distinct()
     blocks = q_blocks.join(per_block, ["chrom", "b"], "full")
-    wb = Window.partitionBy("chrom").orderBy("b")
+    # A frame that runs to the end of its partition is computed anew for every
+    # row, so what lies ahead is found by running windows in descending order.
+    before = (Window.unboundedPreceding, -1)
     carry = blocks.select(
         "chrom",
         "b",
-        F.max("kmax").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_block_max"),
-        F.min("kmin").over(wb.rowsBetween(1, Window.unboundedFollowing)).alias("next_block_min"),
+        F.max("kmax").over(Window.partitionBy("chrom").orderBy("b").rowsBetween(*before)).alias("prev_block_max"),
+        F.min("kmin").over(Window.partitionBy("chrom").orderBy(F.desc("b")).rowsBetween(*before)).alias("next_block_min"),
     )
 
     both = q.select("chrom", "b", "pos", F.lit(0).alias("is_site")).unionByName(
         s.select("chrom", "b", "pos", F.lit(1).alias("is_site"))
     )
-    w = Window.partitionBy("chrom", "b").orderBy(F.col("pos").asc(), F.col("is_site").desc())
+    up = Window.partitionBy("chrom", "b").orderBy(F.asc("pos"), F.desc("is_site"))
+    down = Window.partitionBy("chrom", "b").orderBy(F.desc("pos"), F.desc("is_site"))
+    to_here = (Window.unboundedPreceding, 0)
     site_pos = F.when(F.col("is_site") == 1, F.col("pos"))
     local = both.select(
         "chrom",
         "b",
         "pos",
         "is_site",
-        F.last(site_pos, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("lo"),
-        F.first(site_pos, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)).alias("hi"),
+        F.last(site_pos, ignorenulls=True).over(up.rowsBetween(*to_here)).alias("lo"),
+        F.last(site_pos, ignorenulls=True).over(down.rowsBetween(*to_here)).alias("hi"),
     ).where(F.col("is_site") == 0)
 
     r = local.join(carry, ["chrom", "b"], "left")

@@ -125,14 +125,14 @@ def indel_length_distribution(records: DataFrame) -> DataFrame:
 _BASES = r"^[ACGTN]+\z"
 
 
-def contig_problems(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every distinct record with ``problem``: the first failed check, or null if clean.
+def contig_problems(records: DataFrame, catalog: DataFrame, columns: tuple[str, ...] = ("chrom", "pos", "ref", "alt")) -> DataFrame:
+    """``record_id`` and ``columns`` of every distinct record with ``problem``: the first failed check, or null if clean.
 
     Checks in order: ``no_position``, ``unknown_contig`` (exact name),
     ``out_of_range`` (outside 1..length), ``bad_allele`` (ref or an alt part
     empty or not upper-case A/C/G/T/N; an alt part may be '*').
     """
-    recs = unique_records(records, "chrom", "pos", "ref", "alt")
+    recs = unique_records(records, *columns)
     cat = catalog.select("chrom", F.col("length").alias("_length"), F.lit(True).alias("_known"))
     alt_ok = F.forall(F.split("alt", ",", -1), lambda p: p.rlike(_BASES) | (p == F.lit("*")))
     problem = (
@@ -152,13 +152,14 @@ def contig_validation_quarantine(records: DataFrame, catalog: DataFrame) -> Data
 
 
 def split_clean_and_quarantined(records: DataFrame, catalog: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean records and quarantined ones (with their problem) to separate tables.
+    """Write whole clean records and quarantined ones (with their problem) to separate tables.
 
     The check runs once: the checked rows are written to a staging layout
     partitioned by whether a problem was found, so both outputs come from one
     scan and one catalog join.
     """
-    checked = contig_problems(records, catalog).withColumn("_clean", F.col("problem").isNull())
+    whole = tuple(c for c in records.columns if c != "record_id")
+    checked = contig_problems(records, catalog, whole).withColumn("_clean", F.col("problem").isNull())
     staged = clean_path.rstrip("/") + "._checked"
     checked.write.mode("overwrite").partitionBy("_clean").parquet(staged)
     spark = records.sparkSession

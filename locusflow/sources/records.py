@@ -98,8 +98,8 @@ def unique_records(records: DataFrame, *columns: str) -> DataFrame:
     """One row per ``record_id``, keeping only ``columns`` (all if none given).
 
     Re-delivered lines are exact copies, so which copy survives does not
-    matter.  Projecting first keeps the shuffle narrow; the dedup itself is a
-    hash aggregate on ``record_id`` with map-side combining.
+    matter.  Projecting first keeps the shuffle narrow, and each map task
+    forwards at most one copy of a record.
     """
     if columns:
         cols = list(dict.fromkeys(("record_id",) + columns))
