@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locusflow.llm.bpe import SPLIT, read_ranks
+from locusflow.llm.tables import stored
 
 KEYS = ("source", "lang", "tokenizer")
 ENTRIES = "doc_id long, source string, lang string, tokenizer string, docs long, tokens long, batch string"
@@ -60,7 +61,7 @@ class TokenLedger:
         """
         if self._lacks("entries", batch):
             most = F.max(F.struct("tokens", "source", "lang")).alias("row")
-            new = counted.groupBy("doc_id").agg(most).select(
+            new = stored(counted, "counted_tokens").groupBy("doc_id").agg(most).select(
                 "doc_id", "row.source", "row.lang", F.lit(tokenizer).alias("tokenizer"), F.lit(1).cast("long").alias("docs"), "row.tokens"
             )
             changed = new.select("doc_id").unionByName(deleted.select("doc_id")) if deleted is not None else new.select("doc_id")
