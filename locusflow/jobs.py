@@ -415,3 +415,9 @@ def ld_pruning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contig_spelling_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contigs.contig_spelling_report(records(spark, tables_dir), catalog(spark, tables_dir))
+
+
+def stored_table_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a fresh extraction at the stored table's depth of 30 would change in it."""
+    calls = records(spark, tables_dir).where(F.col("pos").isNotNull())
+    return loci.variant_table_diff(stored(spark, tables_dir), loci.extract_first_calls(calls, 30, on_null="drop"))

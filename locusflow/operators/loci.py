@@ -175,3 +175,25 @@ def extract_per_file(records: DataFrame, coverage: int, on_null: str = "drop") -
     )
     firsts = first_per_group(slim, ("file_path", "chrom", "pos"), [F.col("line_no").asc(), F.col("record_id").asc()])
     return filter_min_depth(firsts, coverage, on_null).select("file_path", *VARIANT_COLUMNS)
+
+
+def variant_table_diff(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Loci at which a stored variant table differs from a fresh one: ``chrom, pos, status, dp, ref, alt``.
+
+    ``status`` is ``gained`` (only fresh), ``lost`` (only stored), ``alleles``
+    (no stored row has the fresh alleles) or ``depth`` (none of those that do
+    has the fresh depth).  ``fresh`` has one row per locus, whose values are
+    returned; ``stored`` may repeat loci.
+    """
+    alleles = (F.col("s.ref") == F.col("f.ref")) & (F.col("s.alt") == F.col("f.alt"))
+    ever = lambda test: F.coalesce(F.bool_or(test), F.lit(False))
+    both = fresh.alias("f").join(stored.alias("s"), F.expr("f.chrom = s.chrom AND f.pos = s.pos"), "full")
+    compared = both.groupBy(F.coalesce("f.chrom", "s.chrom").alias("chrom"), F.coalesce("f.pos", "s.pos").alias("pos")).agg(
+        F.when(F.count("s.chrom") == 0, "gained")
+        .when(F.count("f.chrom") == 0, "lost")
+        .when(~ever(alleles), "alleles")
+        .when(~ever(alleles & (F.col("s.dp") == F.col("f.dp"))), "depth")
+        .alias("status"),
+        *[F.max(f"f.{c}").alias(c) for c in ("dp", "ref", "alt")],
+    )
+    return compared.where(F.col("status").isNotNull())
