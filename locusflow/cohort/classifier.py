@@ -26,8 +26,7 @@ FEATURES = ("qual", "qd", "mq", "fs", "mq_rank_sum", "read_pos_rank_sum", "fract
 
 def artifact_features(records: DataFrame, known: DataFrame) -> DataFrame:
     """``record_id, label, <features>, <feature>_missing`` per distinct record with a position."""
-    recs = unique_records(records.where(F.col("pos").isNotNull()), "qual", "info")
-    feats = recs.select("record_id", "qual", *info_columns())
+    feats = unique_records(records.where(F.col("pos").isNotNull()).select("record_id", "qual", *info_columns()))
     labels = known_site_annotation(records, known).select("record_id", F.col("known").cast("double").alias("label"))
     out = feats.join(labels, "record_id")
     for c in FEATURES:

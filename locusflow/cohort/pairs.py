@@ -1,107 +1,85 @@
-"""Pairwise sample statistics from block-wise genotype products.
+"""Pairwise sample statistics from products of genotype tiles.
 
 Comparing samples pair by pair at every locus would emit, for a locus called
-in k samples, k*(k-1)/2 rows.  Instead the loci are hashed into groups; inside
-a group the samples x loci matrix is of bounded size, and products of
-indicator matrices give, for every pair of samples present, the number of
-shared loci and the summed genotype distance in one numpy call.  Only these
-per-block sums leave the task, and one aggregate adds them up per pair.
+in k samples, k*(k-1)/2 rows.  Instead the loci are hashed into groups and the
+samples into tiles.  For two tiles and a group of loci, products of indicator
+matrices give the number of shared loci and the summed genotype distance of
+every pair of samples.  All of these matrices are of bounded size, however
+many samples and loci there are, and one aggregate adds up the sums per pair.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.operators.samples import biallelic_genotypes
+from locusflow.session import stored
 
-#: Target size (samples x loci cells) of one group's genotype matrix.
-TARGET_CELLS = 4_000_000
+#: Samples in a tile and cells (samples x loci) of a tile's genotype matrix, about.
+TILE_SAMPLES, TILE_CELLS = 1024, 1_000_000
 
 PAIR_SUMS_SCHEMA = "sample_a string, sample_b string, n_shared long, dist_sum long"
 
 
-_EMPTY = pd.DataFrame(
-    {
-        "sample_a": pd.Series([], dtype=object),
-        "sample_b": pd.Series([], dtype=object),
-        "n_shared": pd.Series([], dtype=np.int64),
-        "dist_sum": pd.Series([], dtype=np.int64),
-    }
-)
-
-
-def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+def _tile_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     samples, s_idx = np.unique(pdf["sample_id"].to_numpy(dtype=object), return_inverse=True)
-    loci, l_idx = np.unique(pdf["pos"].to_numpy(), return_inverse=True)
-    if len(samples) < 2:
-        return _EMPTY.copy()
-    g = pdf["g"].to_numpy()
-    ind = np.zeros((3, len(samples), len(loci)), dtype=np.float64)
-    ind[g, s_idx, l_idx] = 1.0
-    called = ind.sum(axis=0)
-    shared = called @ called.T
-    i0, i1, i2 = ind
-    one = i0 @ i1.T + i1 @ i2.T
-    two = i0 @ i2.T
-    dist = one + one.T + 2.0 * (two + two.T)
-    a, b = np.triu_indices(len(samples), k=1)
-    keep = shared[a, b] > 0
-    a, b = a[keep], b[keep]
+    _, l_idx = np.unique(pdf["locus"].to_numpy(dtype=object), return_inverse=True)
+    ind = np.zeros((3, len(samples), l_idx.max() + 1), dtype=np.float32)
+    ind[pdf["g"].to_numpy(), s_idx, l_idx] = 1
+    tile = np.zeros(len(samples), dtype=np.int64)
+    tile[s_idx] = pdf["tile"].to_numpy()
+    rows, cols = (np.flatnonzero(tile == t) for t in (pdf["low"].iloc[0], pdf["high"].iloc[0]))
+    i0, i1, i2 = ind[:, rows]
+    j0, j1, j2 = ind[:, cols]
+    shared = (i0 + i1 + i2) @ (j0 + j1 + j2).T
+    dist = (i0 + i2) @ j1.T + i1 @ (j0 + j2).T + 2 * (i0 @ j2.T + i2 @ j0.T)
+    a, b = np.nonzero(shared)
+    if pdf["low"].iloc[0] == pdf["high"].iloc[0]:
+        a, b = np.nonzero(np.triu(shared, 1))
+    first, second = np.minimum(rows[a], cols[b]), np.maximum(rows[a], cols[b])  # samples are in order
     return pd.DataFrame(
-        {
-            "sample_a": pd.Series(samples[a], dtype=object),
-            "sample_b": pd.Series(samples[b], dtype=object),
-            "n_shared": shared[a, b].astype(np.int64),
-            "dist_sum": dist[a, b].astype(np.int64),
-        }
+        {"sample_a": samples[first], "sample_b": samples[second], "n_shared": shared[a, b].astype(int), "dist_sum": dist[a, b].astype(int)}
     )
 
 
-def locus_groups(genotypes: DataFrame, target_cells: int = TARGET_CELLS):
-    """A column assigning each locus to one of ``n`` hash groups, sized so that
-    (samples x loci per group) stays near ``target_cells``.
+def tile_columns(genotypes: DataFrame, tile_samples: int, tile_cells: int) -> tuple[Column, Column, int]:
+    """Columns for the group of a locus and the tile of a sample, and the number of tiles.
 
-    Sums over loci split over any partition of the loci, so groups need not
-    be contiguous; hashing spreads a dense region over many groups.  The
-    group count comes from one approximate distinct count of loci and the
-    number of samples.
+    Sums over loci can be split over any groups of loci, so these are hashed,
+    which spreads a dense region.
     """
-    stats = genotypes.agg(
-        F.approx_count_distinct(F.struct("chrom", "pos")).alias("loci"),
-        F.approx_count_distinct("sample_id").alias("samples"),
+    sizes = genotypes.agg(
+        F.approx_count_distinct(F.struct("chrom", "pos")).alias("loci"), F.approx_count_distinct("sample_id").alias("samples")
     ).first()
-    loci_per_group = max(256, target_cells // max(int(stats["samples"] or 1), 1))
-    n = max(1, -(-int(stats["loci"] or 0) // loci_per_group))
-    return F.pmod(F.xxhash64("chrom", "pos"), F.lit(n))
+    tiles = sizes["samples"] // tile_samples + 1
+    groups = sizes["loci"] * min(sizes["samples"], tile_samples) // tile_cells + 1
+    return F.pmod(F.xxhash64("chrom", "pos"), F.lit(groups)), F.pmod(F.xxhash64("sample_id"), F.lit(tiles)), tiles
 
 
-def pair_sums(genotypes: DataFrame, target_cells: int = TARGET_CELLS) -> DataFrame:
+def pair_sums(genotypes: DataFrame, tile_samples: int = TILE_SAMPLES, tile_cells: int = TILE_CELLS) -> DataFrame:
     """``sample_a < sample_b, n_shared, dist_sum`` (sum of ``|g_a - g_b|``) over shared loci.
 
     ``genotypes``: ``sample_id, chrom, pos, g`` with one row per sample and
-    locus.  Loci are hashed into groups of bounded matrix size (see
-    :func:`locus_groups`); each group is one numpy product.
+    locus.  Each row goes to the pairs of tiles that have its sample's tile.
     """
-    blocked = genotypes.select(
-        locus_groups(genotypes, target_cells).alias("grp"),
-        F.concat_ws(":", "chrom", F.col("pos").cast("string")).alias("pos"),
-        "sample_id",
-        F.col("g").cast("int"),
-    )
-    partial = blocked.groupBy("grp").applyInPandas(
-        lambda pdf: _block_pair_sums(pdf), schema=PAIR_SUMS_SCHEMA
-    )
+    genotypes = stored(genotypes.select("sample_id", "chrom", "pos", F.col("g").cast("int")), "genotypes")
+    group, tile, tiles = tile_columns(genotypes, tile_samples, tile_cells)
+    dealt = genotypes.select(
+        "sample_id", F.concat_ws(":", "chrom", "pos").alias("locus"), "g", group.alias("grp"), tile.alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other"),
+    ).withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    partial = dealt.groupBy("grp", "low", "high").applyInPandas(_tile_pair_sums, PAIR_SUMS_SCHEMA)
     return partial.groupBy("sample_a", "sample_b").agg(
         F.sum("n_shared").alias("n_shared"), F.sum("dist_sum").alias("dist_sum")
     )
 
 
-def sample_relatedness_ibs(records: DataFrame, manifest: DataFrame, target_cells: int = TARGET_CELLS) -> DataFrame:
+def sample_relatedness_ibs(records: DataFrame, manifest: DataFrame) -> DataFrame:
     """``sample_a, sample_b, n_shared, ibs`` with ibs = mean of (2 - |g_a - g_b|) / 2 over shared loci."""
-    sums = pair_sums(biallelic_genotypes(records, manifest), target_cells)
+    sums = pair_sums(biallelic_genotypes(records, manifest))
     return sums.select(
         "sample_a",
         "sample_b",

@@ -10,109 +10,49 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from locusflow.cohort.components import principal_components
 from locusflow.functions.vcf import alt_allele_count, genotype_missing, genotype_parts
-from locusflow.cohort.pairs import locus_groups
-from locusflow.operators.samples import _fmt, biallelic_genotypes, sample_calls
+from locusflow.operators.joins import broadcast_if_small
+from locusflow.operators.samples import biallelic_genotypes, sample_calls
+from locusflow.session import stored
 
-BLOCK = 1_000_000
-#: Largest cohort whose sample-by-sample matrix is decomposed on the driver.
-MAX_PCA_SAMPLES = 20_000
 
-GRM_SCHEMA = "sample_a string, sample_b string, prod double, n_loci long"
-
-
-def standardized_genotypes(genotypes: DataFrame, min_called: int = 2) -> DataFrame:
-    """Add ``z = (g - 2p) / sqrt(2p(1-p))`` per locus; monomorphic loci are dropped."""
-    stats = genotypes.groupBy("chrom", "pos").agg(
-        (F.avg("g") / 2).alias("p"), F.count(F.lit(1)).alias("n_called")
-    )
-    poly = stats.where((F.col("n_called") >= min_called) & (F.col("p") > 0) & (F.col("p") < 1))
-    joined = genotypes.join(poly, ["chrom", "pos"])
+def standardized_genotypes(genotypes: DataFrame) -> DataFrame:
+    """Add ``z = (g - 2p) / sqrt(2p(1-p))`` per locus; loci with one allele only are dropped."""
+    stats = genotypes.groupBy("chrom", "pos").agg((F.avg("g") / 2).alias("p"))
+    joined = genotypes.join(stats.where((F.col("p") > 0) & (F.col("p") < 1)), ["chrom", "pos"])
     return joined.withColumn("z", (F.col("g") - 2 * F.col("p")) / F.sqrt(2 * F.col("p") * (1 - F.col("p"))))
 
 
-def _block_products(pdf: pd.DataFrame) -> pd.DataFrame:
-    samples, s_idx = np.unique(pdf["sample_id"].to_numpy(dtype=object), return_inverse=True)
-    loci, l_idx = np.unique(pdf["pos"].to_numpy(), return_inverse=True)
-    z = np.zeros((len(samples), len(loci)))
-    z[s_idx, l_idx] = pdf["z"].to_numpy()
-    prod = z @ z.T
-    a, b = np.triu_indices(len(samples), k=0)
-    return pd.DataFrame(
-        {
-            "sample_a": pd.Series(samples[a], dtype=object),
-            "sample_b": pd.Series(samples[b], dtype=object),
-            "prod": prod[a, b],
-            "n_loci": np.full(len(a), len(loci), dtype=np.int64),
-        }
-    )
-
-
-def relationship_matrix(genotypes: DataFrame) -> DataFrame:
-    """Genetic relationship entries ``sample_a <= sample_b, grm`` (mean of z_a * z_b over loci).
-
-    Missing genotypes count as the locus mean (z = 0).  Loci are hashed into
-    groups of bounded matrix size; each group is one numpy product and the
-    products are summed per pair.
-    """
-    z = standardized_genotypes(genotypes)
-    n_loci = z.select("chrom", "pos").distinct().count()
-    blocked = z.select(
-        locus_groups(z).alias("grp"),
-        F.concat_ws(":", "chrom", F.col("pos").cast("string")).alias("pos"),
-        "sample_id",
-        "z",
-    )
-    parts = blocked.groupBy("grp").applyInPandas(_block_products, schema=GRM_SCHEMA)
-    return parts.groupBy("sample_a", "sample_b").agg((F.sum("prod") / F.lit(max(n_loci, 1))).alias("grm"))
+def _component_scores(records: DataFrame, manifest: DataFrame, k: int) -> DataFrame:
+    genotypes = standardized_genotypes(biallelic_genotypes(records, manifest))
+    cells = genotypes.select(F.col("sample_id").alias("sample"), F.struct("chrom", "pos").alias("variant"), F.col("z").alias("x"))
+    return principal_components(stored(cells, "genotypes"), k)[1]
 
 
 def genotype_pca(records: DataFrame, manifest: DataFrame, k: int = 4) -> DataFrame:
-    """``sample_id, pc1..pc<k>``: principal components of the standardized genotype matrix.
+    """``sample_id, pc1..pc<k>``: scores on the principal components of the standardized genotypes.
 
-    The samples x samples relationship matrix is aggregated on the cluster;
-    its eigen-decomposition (size bounded by the cohort, checked against
-    ``MAX_PCA_SAMPLES``) runs on the driver.  Component signs are fixed so
-    that each component's largest-magnitude entry is positive.
+    A missing genotype counts as the locus mean.  Samples without a genotype at
+    a locus where the cohort varies are left out.
     """
-    spark = records.sparkSession
-    grm = relationship_matrix(biallelic_genotypes(records, manifest))
-    names = [r[0] for r in grm.select("sample_a").union(grm.select("sample_b")).distinct().orderBy(1).collect()]
-    if len(names) > MAX_PCA_SAMPLES:
-        raise ValueError(f"{len(names)} samples exceed MAX_PCA_SAMPLES={MAX_PCA_SAMPLES}")
-    index = {s: i for i, s in enumerate(names)}
-    m = np.zeros((len(names), len(names)))
-    for r in grm.collect():
-        i, j = index[r["sample_a"]], index[r["sample_b"]]
-        m[i, j] = m[j, i] = r["grm"]
-    vals, vecs = np.linalg.eigh(m)
-    order = np.argsort(vals)[::-1][:k]
-    comps = []
-    for o in order:
-        v = vecs[:, o] * np.sqrt(max(vals[o], 0.0))
-        if v[np.argmax(np.abs(v))] < 0:
-            v = -v
-        comps.append(v)
-    while len(comps) < k:
-        comps.append(np.zeros(len(names)))
-    rows = [(s, *[float(c[i]) for c in comps]) for i, s in enumerate(names)]
-    schema = "sample_id string, " + ", ".join(f"pc{i + 1} double" for i in range(k))
-    return spark.createDataFrame(rows, schema)
+    scores = _component_scores(records, manifest, k)
+    return scores.select(F.col("sample").alias("sample_id"), *[F.col("v")[j].alias(f"pc{j + 1}") for j in range(k)])
 
 
 def sample_clusters(records: DataFrame, manifest: DataFrame, k: int = 3, n_pcs: int = 4, seed: int = 11) -> DataFrame:
     """``sample_id, cluster``: k-means on the leading principal components."""
-    pcs = genotype_pca(records, manifest, n_pcs)
-    n = pcs.count()
-    feats = VectorAssembler(inputCols=[f"pc{i + 1}" for i in range(n_pcs)], outputCol="features").transform(pcs)
-    if n < 2:
-        return pcs.select("sample_id", F.lit(0).alias("cluster"))
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
-    return model.transform(feats).select("sample_id", F.col("cluster").cast("int"))
+    scores = _component_scores(records, manifest, n_pcs).select(
+        F.col("sample").alias("sample_id"), array_to_vector("v").alias("features")
+    )
+    if len(scores.take(2)) < 2:
+        return scores.select("sample_id", F.lit(0).alias("cluster"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scores)
+    return model.transform(scores).select("sample_id", F.col("cluster").cast("int"))
 
 
 def genotype_imputation(records: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -125,70 +65,124 @@ def genotype_imputation(records: DataFrame, manifest: DataFrame) -> DataFrame:
     give no imputation.  One row per missing call: ``record_id, idx,
     sample_id, chrom, pos, ref, alt, af, dosage, imputed_gt``.
     """
-    calls = sample_calls(records.where(F.col("pos").isNotNull()), manifest, how="left")
-    gt = _fmt("GT")
-    calls = calls.withColumn("_missing", genotype_missing(gt)).withColumn(
-        "_an", F.when(~F.col("_missing"), F.size(genotype_parts(gt))).otherwise(0)
-    ).withColumn("_ac", F.coalesce(alt_allele_count(gt), F.lit(0)))
-    site = calls.groupBy("chrom", "pos", "ref", "alt").agg(
-        F.try_divide(F.sum("_ac"), F.sum("_an")).alias("af")
-    ).where(F.col("af").isNotNull())
-    missing = calls.where(F.col("_missing")).select("record_id", "idx", "sample_id", "chrom", "pos", "ref", "alt")
+    variant = ("chrom", "pos", "ref", "alt")
+    calls = sample_calls(records.where(F.col("pos").isNotNull()), ("GT",), variant, manifest, how="left")
+    calls = calls.withColumn("_missing", genotype_missing("gt")).withColumn(
+        "_an", F.when(~F.col("_missing"), F.size(genotype_parts("gt"))).otherwise(0)
+    ).withColumn("_ac", F.coalesce(alt_allele_count("gt"), F.lit(0)))
+    site = calls.groupBy(*variant).agg(F.try_divide(F.sum("_ac"), F.sum("_an")).alias("af")).where(F.col("af").isNotNull())
+    missing = calls.where(F.col("_missing")).select("record_id", "idx", "sample_id", *variant)
     p = F.col("af")
     best = (
         F.when(((1 - p) * (1 - p) >= 2 * p * (1 - p)) & ((1 - p) * (1 - p) >= p * p), F.lit("0/0"))
         .when(2 * p * (1 - p) >= p * p, F.lit("0/1"))
         .otherwise(F.lit("1/1"))
     )
-    return missing.join(site, ["chrom", "pos", "ref", "alt"]).select(
-        "record_id", "idx", "sample_id", "chrom", "pos", "ref", "alt", "af",
-        (2 * p).alias("dosage"), best.alias("imputed_gt"),
+    return missing.join(site, list(variant)).select(
+        "record_id", "idx", "sample_id", *variant, "af", (2 * p).alias("dosage"), best.alias("imputed_gt")
+    )
+
+
+#: Positions in a block within which loci are numbered, and samples whose genotypes meet in one task.
+NUMBERING_BLOCK, SAMPLE_TILE = 1_000_000, 4096
+#: Blocks whose first numbers may be broadcast.
+BROADCAST_MAX_BLOCKS = 500_000
+
+
+def numbered_loci(loci: DataFrame, block: int = NUMBERING_BLOCK) -> DataFrame:
+    """``chrom, pos, rank``: distinct loci numbered from 0 along each contig.
+
+    Loci are numbered within blocks of positions, and a table with one row per
+    block carries the count of those before it, so no task sees a whole contig.
+    """
+    loci = loci.select("chrom", "pos", F.floor(F.col("pos") / block).alias("block")).distinct()
+    before = Window.partitionBy("chrom").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = loci.groupBy("chrom", "block").agg(F.count(F.lit(1)).alias("n")).select(
+        "chrom", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
+    )
+    within = F.row_number().over(Window.partitionBy("chrom", "block").orderBy("pos")) - 1
+    numbered = loci.withColumn("within", within).join(
+        broadcast_if_small(stored(blocks, "locus_blocks"), BROADCAST_MAX_BLOCKS), ["chrom", "block"]
     )
+    return numbered.select("chrom", "pos", (F.col("first") + F.col("within")).cast("long").alias("rank"))
+
+
+PAIR_SCHEMA = "chrom string, a long, b long, n long, x double, y double, xx double, yy double, xy double"
+
+
+def _pair_sums(window: int, group: int):
+    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        start = int(pdf["grp"].iloc[0]) * group
+        _, sample = np.unique(pdf["sample_id"].to_numpy(dtype=object), return_inverse=True)
+        place = pdf["rank"].to_numpy() - start
+        g, called = np.zeros((2, group + window, sample.max() + 1))
+        g[place, sample], called[place, sample] = pdf["g"], 1
+        found = []
+        for distance in range(1, window):
+            first, second = slice(0, group), slice(distance, group + distance)
+            both = (called[first] * called[second]).sum(1)
+            at = np.flatnonzero(both)
+            sums = [(p[first] * q[second]).sum(1)[at] for p, q in ((g, called), (called, g), (g * g, called), (called, g * g), (g, g))]
+            found.append(np.column_stack([at + start, at + start + distance, both[at], *sums]))
+        pairs = pd.DataFrame(np.vstack(found), columns=["a", "b", "n", "x", "y", "xx", "yy", "xy"]).astype({"a": int, "b": int, "n": int})
+        pairs.insert(0, "chrom", pdf["chrom"].iloc[0])
+        return pairs
+
+    return add_up
 
 
-LD_SCHEMA = "chrom string, pos long"
-
-
-def _prune_block(window: int, step: int, r2_max: float):
-    def prune(pdf: pd.DataFrame) -> pd.DataFrame:
-        loci = np.sort(pdf["pos"].unique())
-        samples, s_idx = np.unique(pdf["sample_id"].to_numpy(dtype=object), return_inverse=True)
-        l_idx = np.searchsorted(loci, pdf["pos"].to_numpy())
-        g = np.full((len(loci), len(samples)), np.nan)
-        g[l_idx, s_idx] = pdf["g"].to_numpy(dtype=float)
-        keep = np.ones(len(loci), dtype=bool)
-        for start in range(0, len(loci), step):
-            idx = [i for i in range(start, min(start + window, len(loci))) if keep[i]]
-            for a_pos, a in enumerate(idx):
-                if not keep[a]:
-                    continue
-                for b in idx[a_pos + 1:]:
-                    if not keep[b]:
-                        continue
-                    both = ~np.isnan(g[a]) & ~np.isnan(g[b])
-                    if both.sum() < 2:
-                        continue
-                    x, y = g[a][both], g[b][both]
-                    if x.std() == 0 or y.std() == 0:
-                        continue
-                    r = np.corrcoef(x, y)[0, 1]
-                    if r * r > r2_max:
-                        keep[b] = False
-        chrom = pdf["chrom"].iloc[0]
-        return pd.DataFrame({"chrom": [chrom] * int(keep.sum()), "pos": loci[keep].astype(np.int64)})
-
-    return prune
-
-
-def ld_pruning(
-    records: DataFrame, manifest: DataFrame, window: int = 50, step: int = 5, r2_max: float = 0.2, block: int = BLOCK
-) -> DataFrame:
-    """Loci kept by greedy pairwise pruning: within windows of ``window`` loci (moving by
-    ``step``), of two loci with r^2 above ``r2_max`` the later one is dropped.
-
-    Runs per ``(chrom, block)`` group with numpy; polymorphic loci only.
-    Windows do not cross block borders.
+def linked_loci(genotypes: DataFrame, window: int, r2_max: float, group: int = 256) -> DataFrame:
+    """``chrom, a, b``: ranks of loci less than ``window`` apart whose genotypes have r² above ``r2_max``.
+
+    ``genotypes`` has ``chrom, rank, sample_id, g``.  A group of consecutive loci
+    also gets the ``window - 1`` loci after it, so no pair is lost at a border.
+    The sums behind r² are added up over tiles of samples.
+    """
+    own, reached = F.floor(F.col("rank") / group), F.floor((F.col("rank") - window + 1) / group)
+    tiles = genotypes.agg(F.approx_count_distinct("sample_id")).first()[0] // SAMPLE_TILE + 1
+    dealt = genotypes.select(
+        "chrom", "rank", "sample_id", "g",
+        F.explode(F.sequence(F.greatest(reached, F.lit(0)), own)).alias("grp"),
+        F.pmod(F.xxhash64("sample_id"), F.lit(tiles)).alias("tile"),
+    )
+    sums = dealt.groupBy("chrom", "grp", "tile").applyInPandas(_pair_sums(window, group), PAIR_SCHEMA)
+    total = sums.groupBy("chrom", "a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
+    n, x, y = F.col("n"), F.col("x"), F.col("y")
+    shared, spread = n * F.col("xy") - x * y, (n * F.col("xx") - x * x) * (n * F.col("yy") - y * y)
+    return total.where((spread > 0) & (shared * shared > r2_max * spread)).select("chrom", "a", "b")
+
+
+def unlinked_subset(loci: DataFrame, links: DataFrame) -> DataFrame:
+    """``chrom, rank`` of loci of which no two are linked, and to which none can be added.
+
+    Loci are ranked by a hash.  In each round those that come before all
+    their undecided neighbours are kept and their neighbours dropped.  In a
+    random order the number of rounds grows with the logarithm of the table.
+    """
+    both = links.select("chrom", F.col("a").alias("rank"), F.col("b").alias("other")).union(links.select("chrom", "b", "a"))
+    order = lambda c: F.struct(F.xxhash64("chrom", c), F.col(c))
+    open_links = stored(both, "locus_links")
+    kept = loci.join(open_links.select("chrom", "rank").distinct(), ["chrom", "rank"], "left_anti").select("chrom", "rank")
+    while not open_links.isEmpty():
+        first = open_links.groupBy("chrom", "rank").agg(F.min(order("other")).alias("next")).where(order("rank") < F.col("next"))
+        first = stored(first.select("chrom", "rank"), "kept_loci")
+        dropped = open_links.join(first, ["chrom", "rank"], "left_semi").select("chrom", F.col("other").alias("rank")).distinct()
+        dropped = stored(dropped, "dropped_loci")
+        rest = open_links.join(first.union(dropped), ["chrom", "rank"], "left_anti")
+        still = rest.join(dropped.withColumnRenamed("rank", "other"), ["chrom", "other"], "left_anti").select("chrom", "rank", "other")
+        freed = rest.select("chrom", "rank").distinct().join(still.select("chrom", "rank").distinct(), ["chrom", "rank"], "left_anti")
+        kept = kept.union(first).union(stored(freed, "kept_loci"))
+        open_links = stored(still, "locus_links")
+    return kept
+
+
+def ld_pruning(records: DataFrame, manifest: DataFrame, window: int = 50, r2_max: float = 0.2) -> DataFrame:
+    """``chrom, pos`` of loci of which no two less than ``window`` loci apart have r² above ``r2_max``.
+
+    No further locus could be added.  r² is taken over the samples called at both
+    loci; where they don't vary, the loci count as unlinked.
     """
-    z = standardized_genotypes(biallelic_genotypes(records, manifest)).select("chrom", "pos", "sample_id", "g")
-    blocked = z.withColumn("b", F.floor(F.col("pos") / block))
-    return blocked.groupBy("chrom", "b").applyInPandas(_prune_block(window, step, r2_max), schema=LD_SCHEMA)
+    genotypes = stored(biallelic_genotypes(records, manifest), "genotypes")
+    loci = stored(numbered_loci(genotypes), "numbered_loci")
+    links = linked_loci(genotypes.join(loci, ["chrom", "pos"]), window, r2_max)
+    return loci.join(unlinked_subset(loci, links), ["chrom", "rank"]).select("chrom", "pos")

@@ -3,7 +3,7 @@
 Each job takes ``(spark, tables_dir)``, where the folder holds the tables as
 ``<tables_dir>/<table>.parquet`` (``call_records``, ``vcf_lines``,
 ``vcf_files``, ``stored_snps``, ``known_sites``, ``contig_catalog``,
-``dictionary_lines``), and returns its result as a DataFrame.  Jobs that
+``dictionary_lines``, ``cohort_records``, ``cohort_files``), and returns its result as a DataFrame.  Jobs that
 store a table write it below the session's shared folder
 (``spark.checkpoint.dir``) and return the stored table read back.
 
@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.cohort import classifier, pairs, structure
+from locusflow.cohort import classifier, multisample, pairs, structure
 from locusflow.operators import approx, contigs, intervals, loci, panel, samples
 from locusflow.operators import manifest as manifest_ops
 from locusflow.operators import records as record_ops
-from locusflow.plans import extract, rename, report
+from locusflow.plans import export, extract, rename, report
 from locusflow.functions.vcf import first_sample_depth
 from locusflow.session import job_dir
 from locusflow.sources import dictionary, storage, vcf_text
@@ -421,3 +421,26 @@ def stored_table_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a fresh extraction at the stored table's depth of 30 would change in it."""
     calls = records(spark, tables_dir).where(F.col("pos").isNotNull())
     return loci.variant_table_diff(stored(spark, tables_dir), loci.extract_first_calls(calls, 30, on_null="drop"))
+
+
+def export_vcf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored variant table as numbered lines of the VCF text written from it."""
+    path = export.export_vcf(stored(spark, tables_dir), catalog(spark, tables_dir), f"{job_dir(spark, 'export_vcf')}/stored_snps.vcf")
+    return export.read_exported(spark, path)
+
+
+def cohort(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Multi-sample records and the sample names of each cohort."""
+    return tuple(spark.read.parquet(table(tables_dir, name)) for name in ("cohort_records", "cohort_files"))
+
+
+def cohort_variant_qc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return multisample.variant_quality(*cohort(spark, tables_dir), "reference")
+
+
+def runs_of_homozygosity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return multisample.homozygous_runs(*cohort(spark, tables_dir), 10)
+
+
+def sample_pca_projection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return multisample.project_samples(*cohort(spark, tables_dir), "reference", 2)

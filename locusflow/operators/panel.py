@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locusflow.operators.samples import _carries, _fmt, sample_calls
+from locusflow.operators.samples import carries, sample_calls
 from locusflow.sources.records import unique_records
 
 VARIANT_KEY = ("chrom", "pos", "uref", "ualt")
@@ -50,7 +50,7 @@ def novel_loci(variants: DataFrame, known: DataFrame) -> DataFrame:
 def known_site_concordance_by_sample(records: DataFrame, manifest: DataFrame, known: DataFrame) -> DataFrame:
     """Per sample: carried single-base records, how many the panel contains, and the share."""
     snv = records.where((F.char_length("ref") == 1) & (F.char_length("alt") == 1))
-    calls = sample_calls(snv, manifest).where(_carries(_fmt("GT")))
+    calls = sample_calls(snv, ("GT",), ("chrom", "pos", "ref", "alt"), manifest).where(carries("gt"))
     keys = panel_keys(known).select(*VARIANT_KEY, F.lit(True).alias("_known"))
     flagged = _upper_alleles(calls.select("sample_id", "chrom", "pos", "ref", "alt")).join(keys, list(VARIANT_KEY), "left")
     return (

@@ -41,9 +41,7 @@ def info_columns(info="info"):
 
 def vcf_info_fields(records: DataFrame) -> DataFrame:
     """Typed INFO annotations per record; missing keys and bad numbers are null."""
-    return unique_records(records, "info").select(
-        "record_id", *info_columns(), info_flag("info", "DB").alias("db")
-    )
+    return unique_records(records.select("record_id", *info_columns(), info_flag("info", "DB").alias("db")))
 
 
 def variant_class_counts(records: DataFrame) -> DataFrame:

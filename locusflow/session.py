@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for.  Adaptive execution coalesces small
 #: shuffle partitions and splits skewed ones at run time; session time is UTC
@@ -43,3 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A folder below :func:`shared_dir` for one job; a fresh one unless ``run_id`` is given."""
     return f"{shared_dir(spark)}/locusflow/{name}/{run_id or uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below :func:`shared_dir` and read it back, so that its work is done once."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

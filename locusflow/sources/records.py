@@ -9,7 +9,6 @@ copies share ``record_id`` and are equal in every column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CALL_RECORD_SCHEMA = T.StructType(
@@ -97,14 +96,15 @@ def read_contig_catalog(spark: SparkSession, path: str) -> DataFrame:
 def unique_records(records: DataFrame, *columns: str) -> DataFrame:
     """One row per ``record_id``, keeping only ``columns`` (all if none given).
 
-    Re-delivered lines are exact copies, so which copy survives does not
-    matter.  Projecting first keeps the shuffle narrow, and each map task
-    forwards at most one copy of a record.
+    Re-delivered lines are exact copies, so they stay equal in any columns and
+    distinct rows are distinct records: a hash aggregate without sorting.
+    Derive columns before this call, so that raw INFO and sample strings are
+    not shuffled.
     """
     if columns:
         cols = list(dict.fromkeys(("record_id",) + columns))
         records = records.select(*cols)
-    return records.dropDuplicates(["record_id"])
+    return records.distinct()
 
 
 def unique_manifest(manifest: DataFrame) -> DataFrame:
@@ -115,12 +115,3 @@ def unique_manifest(manifest: DataFrame) -> DataFrame:
 def file_sample_names(manifest: DataFrame) -> DataFrame:
     """``file_path -> sample_names`` with repeated registrations collapsed."""
     return manifest.select("file_path", "sample_names").dropDuplicates(["file_path"])
-
-
-def with_record_order(df: DataFrame) -> DataFrame:
-    """Nothing to add for call records: order is ``(file_path, line_no, record_id)``."""
-    return df
-
-
-def record_order_cols() -> list:
-    return [F.col(c).asc() for c in RECORD_ORDER]

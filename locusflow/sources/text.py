@@ -12,8 +12,8 @@ whole files into one task:
 3. a running sum over each file's blocks gives the block's first line number;
 4. joining that back, ``line_no = offset + (id - first id of block) + 1``.
 
-The aggregate has one row per input split, so it stays small next to the
-data.  Gzip files are not splittable and arrive as a single block.
+The aggregate has one row per input split.  It is stored once and broadcast if
+it is small enough, so that the lines themselves are not shuffled.  Gzip files are not splittable and arrive as a single block.
 """
 
 from __future__ import annotations
@@ -21,6 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from locusflow.operators.joins import broadcast_if_small
+from locusflow.session import stored
+
+#: Input splits whose line offsets may be broadcast: a path and four numbers each.
+BROADCAST_MAX_BLOCKS = 500_000
+
 
 def read_numbered_lines(spark: SparkSession, paths, recursive: bool = True) -> DataFrame:
     """``file_path, line_no, line`` for every physical line of the given files.
@@ -49,6 +55,7 @@ def read_numbered_lines(spark: SparkSession, paths, recursive: bool = True) -> D
         "first_id",
         F.coalesce(F.sum("n").over(per_file), F.lit(0)).alias("offset"),
     )
+    offsets = broadcast_if_small(stored(offsets, "text_blocks"), BROADCAST_MAX_BLOCKS)
     return raw.join(offsets, ["file_path", "block_start"]).select(
         "file_path",
         (F.col("offset") + F.col("row_id") - F.col("first_id") + 1).cast("long").alias("line_no"),

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.functions.vcf import strip_one_cr
+from locusflow.operators.joins import broadcast_if_small
+from locusflow.session import stored
+from locusflow.sources.text import read_numbered_lines
 
 #: Sample fields start at the tenth column.
 FIXED_FIELDS = 9
+#: Files whose sample counts may be broadcast: a path and a number each.
+BROADCAST_MAX_FILES = 500_000
 _DIGITS = r"^[0-9]+\z"
 
 
@@ -77,18 +82,11 @@ def vcf_scan(lines: DataFrame) -> DataFrame:
 def scan_to_tables(lines: DataFrame, records_path: str, quarantine_path: str) -> tuple[str, str]:
     """Write well-formed lines as typed records and the others, with their problem, apart.
 
-    The lines are parsed once into a staging table partitioned by whether
-    they are well-formed, and both outputs are read from it.
+    Each output is written by its own filtered scan, so text is never stored in between.
     """
-    parsed = parse_vcf_lines(lines).withColumn("_ok", F.col("problem").isNull())
-    staged = records_path.rstrip("/") + "._parsed"
-    parsed.drop("_ok10").write.mode("overwrite").partitionBy("_ok").parquet(staged)
-    spark = lines.sparkSession
-    both = spark.read.parquet(staged)
-    _typed(both.where(F.col("_ok").cast("boolean"))).write.mode("overwrite").parquet(records_path)
-    both.where(~F.col("_ok").cast("boolean")).select("file_path", "line_no", "line", "problem").write.mode("overwrite").parquet(
-        quarantine_path
-    )
+    vcf_scan(lines).write.mode("overwrite").parquet(records_path)
+    bad = parse_vcf_lines(lines).where(F.col("problem").isNotNull())
+    bad.select("file_path", "line_no", "line", "problem").write.mode("overwrite").parquet(quarantine_path)
     return records_path, quarantine_path
 
 
@@ -110,11 +108,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
     ``too_few_fields`` (< 8), ``bad_pos`` (POS not all digits) or
     ``sample_count`` (sample fields differ from the names on the file's
-    ``#CHROM`` line; a file without one has no names).  The per-file name
-    counts are one row per file.
+    ``#CHROM`` line; a file without one has no names).  The name counts, one row
+    per file, are stored once and broadcast if few enough, so that no text is shuffled.
     """
     parsed = parse_vcf_lines(lines)
-    counts = header_sample_counts(lines)
+    counts = broadcast_if_small(stored(header_sample_counts(lines), "header_sample_counts"), BROADCAST_MAX_FILES)
     n_samples = F.greatest(F.col("n_fields") - FIXED_FIELDS, F.lit(0))
     problem = F.coalesce(
         F.col("problem"),
@@ -178,13 +176,9 @@ def vcf_header(lines: DataFrame) -> DataFrame:
 
 def read_vcf(spark, paths) -> DataFrame:
     """Typed records of VCF files (plain or gzip, any splits): :func:`vcf_scan` over their lines."""
-    from locusflow.sources.text import read_numbered_lines
-
     return vcf_scan(read_numbered_lines(spark, paths))
 
 
 def read_vcf_header(spark, paths) -> DataFrame:
     """Header declarations and sample names of VCF files: :func:`vcf_header` over their lines."""
-    from locusflow.sources.text import read_numbered_lines
-
     return vcf_header(read_numbered_lines(spark, paths))

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "call_records", "vcf_lines", "vcf_files", "stored_snps", "known_sites", "contig_catalog", "dictionary_lines",
+    "cohort_records", "cohort_files",
 )
 
 
@@ -19,6 +20,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("locusflow-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
