@@ -111,22 +111,18 @@ def extract_snps_from_text_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def extract_snps_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "extract_snps_restart")
-    path = extract.extract_snps_restartable(
-        spark, table(tables_dir, "call_records"), COVERAGE, f"{out}/stage", out_dir=out, on_null="drop"
-    )
+    """Works in a folder that stays the same for a table, so that a rerun goes on where the last one stopped."""
+    source = table(tables_dir, "call_records")
+    out = job_dir(spark, "extract_snps_restart", extract.run_key(source))
+    path = extract.extract_snps_restartable(spark, source, COVERAGE, f"{out}/stage", out_dir=out, on_null="drop")
     return storage.parquet_scan(spark, path)
 
 
 def merge_new_calls_into_stored_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges into a copy's place below the shared folder; the given table stays as it is."""
     out = job_dir(spark, "merge_new_calls_into_stored")
     path = extract.merge_new_calls_into_stored(
-        spark,
-        table(tables_dir, "stored_snps"),
-        records(spark, tables_dir),
-        30,
-        f"{out}/stage",
-        out_path=f"{out}/stored_snps.parquet",
+        spark, table(tables_dir, "stored_snps"), records(spark, tables_dir), 30, f"{out}/stored_snps.parquet"
     )
     return storage.parquet_scan(spark, path)
 

@@ -8,13 +8,17 @@ whose first call is too shallow yields nothing even if a later call is deeper.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.operators.loci import extract_first_calls, project_variants
+from locusflow.operators.loci import depth_column, extract_first_calls, filter_min_depth, first_per_group, project_variants
+from locusflow.session import job_dir
 from locusflow.sources import storage
 from locusflow.sources.records import read_call_records
+from locusflow.sources.storage import VARIANT_COLUMNS
+from locusflow.sources.text import read_numbered_lines
 from locusflow.sources.vcf_text import parse_vcf_lines, records_from_text
 
 
@@ -76,18 +80,18 @@ def extract_snps_restartable(
 ) -> str:
     """Extraction that can be killed at any point and run again to the same table.
 
-    Stage 1 writes the extracted rows to ``work_dir/<run key>``; Spark's commit
-    protocol only marks it complete (``_SUCCESS``) after every task has
-    committed, so a killed attempt leaves nothing that looks finished and the
-    rerun overwrites it.  A rerun that finds a complete stage-1 table skips
-    straight to stage 2, which publishes it to the output path with another
-    committed write.  Readers only ever see a table whose ``_SUCCESS`` exists.
+    The extracted rows are staged below ``work_dir`` under a name made from the
+    parameters and from the names, sizes and times of the input files.  Spark
+    marks the stage complete only after every task has committed.  A rerun over
+    unchanged input goes on from a complete stage, and overwrites what an
+    interrupted one left; changed input starts a stage of its own.  The
+    output table is then replaced as a whole, see :func:`storage.publish`.
     """
-    staged = f"{work_dir.rstrip('/')}/{run_key(path, coverage, depth_source, on_null)}"
+    staged = f"{work_dir.rstrip('/')}/{run_key(path, storage.fingerprint(spark, path), coverage, depth_source, on_null)}"
     if not storage.is_complete(spark, staged):
         rows = extract_first_calls(read_call_records(spark, path), coverage, depth_source, on_null)
         storage.write_variants(rows, staged)
-    return storage.extract_sink(storage.parquet_scan(spark, staged), path, coverage, out_dir)
+    return storage.publish(spark, storage.parquet_scan(spark, staged), storage.extracted_path(path, coverage, out_dir))
 
 
 def merge_new_calls(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -105,18 +109,43 @@ def merge_new_calls_into_stored(
     stored_path: str,
     records: DataFrame,
     coverage: int,
-    work_dir: str,
     out_path: str | None = None,
 ) -> str:
-    """Upsert extracted ``records`` into the table at ``stored_path``.
+    """Upsert extracted ``records`` into the table at ``stored_path`` and return the table's path.
 
-    The merged table is written to ``work_dir`` first and then published with
-    one committed write to ``out_path`` (default: replace ``stored_path``), so
-    a failure leaves the old table readable.  Returns the published path.
+    The merged table replaces the one at ``out_path`` (default: ``stored_path``)
+    as a whole, see :func:`storage.publish`.  A failure leaves the old table.
     """
+    target = out_path or stored_path
+    storage.recover(spark, target)
     stored = storage.parquet_scan(spark, stored_path)
     new_rows = extract_first_calls(records, coverage, "format", "drop")
-    staged = f"{work_dir.rstrip('/')}/merged"
-    storage.write_variants(merge_new_calls(stored, new_rows), staged)
-    target = out_path or stored_path
-    return storage.write_variants(storage.parquet_scan(spark, staged), target)
+    return storage.publish(spark, merge_new_calls(stored, new_rows), target)
+
+
+def extract_vcf_files(
+    spark: SparkSession, path: str, coverage: int, depth_source: str = "format", on_null: str = "error", names: str = "*.{vcf,vcf.gz}"
+) -> list[str]:
+    """Extract each plain or gzip VCF file at ``path`` (a file or folder) on its own.
+
+    Puts a table ``<file>.LargerThenCoverage-<n>.parquet`` beside every file whose
+    name matches ``names`` and returns the tables' paths; an earlier table of that
+    name is moved aside as in :func:`storage.publish`.  Lines with fewer than 10
+    fields or a position that is not all digits are left out.
+
+    One job handles all files: the rows are staged by file, and each file's
+    folder is then moved to its name.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(path)
+    files = [row[0] for row in listed.select("_metadata.file_path").collect()]
+    records = records_from_text(parse_vcf_lines(read_numbered_lines(spark, path, names)))
+    slim = records.select("file_path", "line_no", "chrom", "pos", depth_column(depth_source).alias("dp"), "ref", "alt")
+    kept = filter_min_depth(first_per_group(slim, ("file_path", "chrom", "pos"), [F.col("line_no").asc()]), coverage, on_null)
+    staged = job_dir(spark, "extracted_files")
+    by_file = kept.select(*VARIANT_COLUMNS, F.sha1("file_path").alias("file")).hint("rebalance", "file")
+    by_file.write.partitionBy("file").parquet(staged)
+    written = []
+    for file in files:
+        target = storage.extracted_path(unquote(file), coverage)
+        written.append(storage.place(spark, f"{staged}/file={hashlib.sha1(file.encode()).hexdigest()}", target))
+    return written

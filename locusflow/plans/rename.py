@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from locusflow.operators.contigs import contig_summary, rename_contigs
 from locusflow.sources import storage
-from locusflow.sources.dictionary import parse_dictionary_lines, valid_entries, validated_dictionary
+from locusflow.sources.dictionary import (
+    parse_dictionary_lines,
+    read_dictionary_files,
+    valid_entries,
+    validated_dictionary,
+)
 
 
 def change_contig_names(
@@ -29,6 +34,17 @@ def change_contig_names(
     return path, contig_summary(spark.read.parquet(path).select("chrom", "pos"))
 
 
+def change_contig_names_from_file(
+    spark: SparkSession, snp_path: str, dictionary_path: str, out_dir: str | None = None
+) -> tuple[str, DataFrame]:
+    """:func:`change_contig_names` with the dictionary in a text file of ``contig;new_name`` lines.
+
+    Raises :class:`ValueError` for an invalid dictionary, before anything is written.
+    """
+    entries = parse_dictionary_lines(read_dictionary_files(spark, dictionary_path))
+    return change_contig_names(spark, snp_path, entries.select("chrom", "custom_name"), out_dir)
+
+
 def summary_per_dictionary(variants: DataFrame, dictionary_lines: DataFrame) -> DataFrame:
     """``dict_name, chrom, n_snps, avg_pos`` for every valid dictionary.
 

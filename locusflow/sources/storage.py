@@ -9,8 +9,10 @@ the renaming appends ``.CSV-Mapped.parquet``.  Writes overwrite.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from locusflow.sources.records import VARIANT_SCHEMA
 
@@ -59,3 +61,58 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker exists)."""
     fs, hpath = _hadoop_fs(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(hpath))
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, hpath = _hadoop_fs(spark, source)
+    if not fs.rename(hpath, _hadoop_fs(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def next_version(path: str) -> str:
+    """Where the next table of ``path`` is written before it is published."""
+    return f"{path.rstrip('/')}.next"
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish a publication that was cut off after the old table was moved aside."""
+    if not exists(spark, path) and is_complete(spark, next_version(path)):
+        _rename(spark, next_version(path), path)
+
+
+def publish(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Replace the table at ``path`` by ``df``, which may be derived from it.
+
+    The new table is first written whole beside the old one.  Then the old one
+    is renamed to ``<path>.replaced-<id>`` and stays there, and the new one is
+    renamed into place.  Readers find the old or the new table, never a part
+    of one.  A run that dies between the two renames is completed by
+    :func:`recover`, which every later publication starts with.
+    """
+    recover(spark, path)
+    return place(spark, write_variants(df, next_version(path)), path)
+
+
+def place(spark: SparkSession, source: str, path: str) -> str:
+    """Move the variant table at ``source`` to ``path``, after a table that is there has been moved aside.
+
+    No folder at ``source`` stands for a table without rows.
+    """
+    if not exists(spark, source):
+        write_variants(spark.createDataFrame([], VARIANT_SCHEMA), source)
+    if exists(spark, path):
+        _rename(spark, path, f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}")
+    _rename(spark, source, path)
+    return path
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when a file below ``path`` is added, removed or written anew; reads no contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{row[1]}"

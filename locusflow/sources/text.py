@@ -28,15 +28,18 @@ from locusflow.session import stored
 BROADCAST_MAX_BLOCKS = 500_000
 
 
-def read_numbered_lines(spark: SparkSession, paths, recursive: bool = True) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, paths, names: str | None = None) -> DataFrame:
     """``file_path, line_no, line`` for every physical line of the given files.
 
-    ``paths`` is one path or a list; folders are searched recursively.  A
-    trailing ``\\r`` of CRLF files is removed by the line reader itself.
+    ``paths`` is one path or a list; folders are searched recursively, for
+    files whose name matches the pattern ``names`` if one is given.  Lines end at
+    ``\\n``, so those of CRLF files keep their ``\\r``.
     """
     if isinstance(paths, str):
         paths = [paths]
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if names:
+        reader = reader.option("pathGlobFilter", names)
     raw = reader.text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),

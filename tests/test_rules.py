@@ -151,11 +151,83 @@ def test_restartable_extraction_and_idempotent_merge(spark, scratch):
     again = extract.extract_snps_restartable(spark, src, 40, f"{scratch}/stage", out_dir=f"{scratch}/r", on_null="drop")
     assert rows_of(spark.read.parquet(again)) == rows_of(spark.read.parquet(one))
     stored = storage.write_variants(spark.read.parquet(one).limit(2), f"{scratch}/stored.parquet")
-    first = extract.merge_new_calls_into_stored(spark, stored, records_df(spark), 40, f"{scratch}/m1", f"{scratch}/merged1")
-    second = extract.merge_new_calls_into_stored(spark, first, records_df(spark), 40, f"{scratch}/m2", f"{scratch}/merged2")
+    first = extract.merge_new_calls_into_stored(spark, stored, records_df(spark), 40, f"{scratch}/merged1")
+    second = extract.merge_new_calls_into_stored(spark, first, records_df(spark), 40, f"{scratch}/merged2")
     assert rows_of(spark.read.parquet(first)) == rows_of(spark.read.parquet(second))
 
 
+def test_restart_notices_changed_input_and_half_written_stage(spark, scratch):
+    src = f"{scratch}/calls.parquet"
+    run = lambda: extract.extract_snps_restartable(spark, src, 40, f"{scratch}/stage", out_dir=scratch, on_null="drop")
+    records_df(spark, ROWS[2:3]).write.parquet(src)
+    assert spark.read.parquet(run()).count() == 1
+    records_df(spark, ROWS[5:7]).write.mode("append").parquet(src)
+    assert spark.read.parquet(run()).count() == 3
+    for stage in os.listdir(f"{scratch}/stage"):  # as if the runs had been killed while staging
+        os.rename(f"{scratch}/stage/{stage}/_SUCCESS", f"{scratch}/stage/{stage}/part-half-written")
+    assert spark.read.parquet(run()).count() == 3
+
+
+def test_merge_replaces_the_table_whole(spark, scratch, monkeypatch):
+    path = storage.write_variants(extract_first_calls(records_df(spark, ROWS[2:3]), 40), f"{scratch}/t.parquet")
+    merge = lambda: extract.merge_new_calls_into_stored(spark, path, records_df(spark), 40)
+    count = lambda: storage.parquet_scan(spark, path).count()
+
+    def killed(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:  # killed before the new table is complete
+        m.setattr(storage, "write_variants", killed)
+        with pytest.raises(KeyboardInterrupt):
+            merge()
+    assert count() == 1
+    rename_one, done = storage._rename, []
+
+    def rename_once(*args):
+        done.append(args) if not done else killed()
+        rename_one(*args)
+
+    with monkeypatch.context() as m:  # killed when only the old table has been moved
+        m.setattr(storage, "_rename", rename_once)
+        with pytest.raises(KeyboardInterrupt):
+            merge()
+    storage.recover(spark, path)
+    assert count() == 5
+    merge()
+    assert count() == 5
+
+
+def test_extraction_of_vcf_files(spark, scratch):
+    os.makedirs(f"{scratch}/vcf/sub dir")
+    with open(f"{scratch}/vcf/a.vcf", "w") as f:
+        f.write(_vcf_text(crlf=True))
+    with gzip.open(f"{scratch}/vcf/sub dir/b.vcf.gz", "wt") as f:
+        f.write(_vcf_text(ROWS[:2]))
+    for source in ("format", "info", "format"):
+        paths = extract.extract_vcf_files(spark, f"{scratch}/vcf", 40, source, "drop")
+        assert sorted(p.split("/vcf/")[1] for p in paths) == [
+            "a.vcf.LargerThenCoverage-40.parquet", "sub dir/b.vcf.gz.LargerThenCoverage-40.parquet"
+        ]
+        want = extract_first_calls(records_df(spark), 40, source, "drop")
+        assert rows_of(storage.parquet_scan(spark, min(paths))) == rows_of(want)
+        assert storage.parquet_scan(spark, max(paths)).count() == 0
+    assert len(extract.extract_vcf_files(spark, f"{scratch}/vcf/a.vcf", 40, on_null="drop")) == 1
+
+
+def test_renaming_with_a_dictionary_file(spark, scratch):
+    stored = storage.write_variants(extract_first_calls(records_df(spark), 40, on_null="drop"), f"{scratch}/s.parquet")
+    with open(f"{scratch}/names.csv", "w") as f:
+        f.write("".join(f"{contig};{name}\r\n" for contig, name in NAMES))
+    with open(f"{scratch}/bad.csv", "w") as f:
+        f.write("cA;one\n\ncB;two\n")
+    with pytest.raises(ValueError, match="missing_name"):
+        rename.change_contig_names_from_file(spark, stored, f"{scratch}/bad.csv")
+    assert not os.path.exists(f"{stored}.CSV-Mapped.parquet")
+    path, summary = rename.change_contig_names_from_file(spark, stored, f"{scratch}/names.csv")
+    assert path == f"{stored}.CSV-Mapped.parquet" and spark.read.parquet(path).count() == 4
+    assert rows_of(summary) == [("one", 3, pytest.approx(901 / 3)), ("two", 1, 700.0)]
+
+
 def _write_records(spark, path):
     records_df(spark).write.mode("overwrite").parquet(path)
     return path
