@@ -49,13 +49,15 @@ def test_classifier_scores_all_and_separates(spark):
 
 
 def test_cohort_outputs(spark, tables):
-    pcs = jobs.genotype_pca_job(spark, tables)
     names = jobs.manifest(spark, tables).select(F.explode("sample_names")).distinct().count()
-    assert pcs.count() <= names
-    clusters = jobs.sample_clusters_job(spark, tables)
-    assert clusters.count() == pcs.count()
-    imputed = jobs.genotype_imputation_job(spark, tables)
-    assert imputed.where(~F.col("imputed_gt").isin("0/0", "0/1", "1/1")).count() == 0
-    assert imputed.where((F.col("dosage") < 0) | (F.col("dosage") > 2)).count() == 0
+    scores = {r["sample_id"]: [r["pc1"], r["pc2"]] for r in jobs.genotype_pca_job(spark, tables).collect()}
+    assert 0 < len(scores) <= names and any(abs(x) > 1 for x in sum(scores.values(), []))
+    assert {r["sample_id"] for r in jobs.sample_clusters_job(spark, tables).collect()} == set(scores)
+    imputed = jobs.genotype_imputation_job(spark, tables).collect()
+    assert imputed
+    for r in imputed:
+        p = r["af"]
+        chances = {"0/0": (1 - p) ** 2, "0/1": 2 * p * (1 - p), "1/1": p**2}
+        assert r["dosage"] == 2 * p and chances[r["imputed_gt"]] >= max(chances.values()) - 1e-12
     kept = jobs.ld_pruning_job(spark, tables)
-    assert kept.count() == kept.distinct().count()
+    assert kept.count() == kept.distinct().count() > 0
