@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from locusflow.operators.contigs import contig_summary, rename_contigs
+from locusflow.operators import samples
 from locusflow.operators.loci import extract_first_calls
 from locusflow.plans import extract, rename, report
 from locusflow.sources import dictionary, storage
-from locusflow.sources.records import CALL_RECORD_SCHEMA
+from locusflow.sources.records import CALL_RECORD_SCHEMA, MANIFEST_SCHEMA
 from locusflow.sources.text import read_numbered_lines
 from locusflow.sources.vcf_text import malformed_lines, parse_vcf_lines, records_from_text, vcf_scan
 
@@ -287,3 +288,18 @@ def test_read_vcf_files_equals_scan_of_lines(spark, scratch):
     header = {(r.kind, r.id, r.idx) for r in read_vcf_header(spark, f"{scratch}/v").collect()}
     assert header == {("INFO", "DP", 0), ("contig", "cA", 0), ("sample", "S1", 0)}
     assert read_vcf_header(spark, f"{scratch}/v").count() == vcf_header(lines).count()
+
+
+def test_several_samples_phased_and_unnamed(spark):
+    rows = [
+        (1, "f", 5, "c", 10, None, "A", "G", 9.0, None, "DP=9", "GT:AD:DP", ["0|1:1,9:10", "1|1:0,7:7", ".|.", "1/0:5,5:10"]),
+        (2, "f", 6, "c", 20, None, "A", "C", 9.0, None, "DP=9", "DP:GT", ["8:0|0", "7:1|0", "6:0|.", "5:1|1"]),
+    ]
+    recs = spark.createDataFrame(rows + rows[:1], CALL_RECORD_SCHEMA)  # the first record is delivered twice
+    files = spark.createDataFrame([(1, "f", ["x", "y", "z"], None, None, None)] * 2, MANIFEST_SCHEMA)  # the fourth sample has no name
+    assert rows_of(samples.genotype_counts_by_sample(recs, files)) == [("x", 1, 0, 1, 0), ("y", 1, 1, 0, 0), ("z", 0, 0, 0, 2)]
+    assert rows_of(samples.biallelic_genotypes(recs, files)) == [("x", "c", 10, 1), ("x", "c", 20, 0), ("y", "c", 10, 2), ("y", "c", 20, 1)]
+    assert rows_of(samples.site_allele_counts(recs)) == [("c", 10, "A", "G", 4, 6, 4 / 6), ("c", 20, "A", "C", 3, 6, 0.5)]
+    fields = {(r.record_id, r.idx): (r.sample_id, r.gt, r.ad, r.dp) for r in samples.vcf_sample_fields(recs, files).collect()}
+    assert len(fields) == 8 and fields[1, 0] == ("x", "0|1", [1, 9], 10) and fields[2, 3] == (None, "1|1", None, 5)
+    assert rows_of(samples.allele_balance_outliers(recs, files)) == [(1, 0, "x", 0.9)]
