@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.llm.components import connected_components
+from locusflow.llm.groups import member_lists
 from locusflow.llm.tables import stored
 
 #: Characters in a shingle, and the Jaccard similarity from which lines are duplicates.
@@ -24,6 +25,8 @@ SHINGLE, SIMILAR = 7, 0.8
 BANDS, BAND_ROWS = 10, 4
 #: Characters whose shingles are hashed at once.
 BLOCK_CHARS = 1 << 20
+#: Characters of lines that are compared with each other at once, about.
+LIST_CHARS = 1 << 22
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -139,11 +142,12 @@ def similar_links(lines: Iterable[tuple[int, str]], similar: float) -> Iterator[
             rest = apart
 
 
-def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
+def repeated_lines(docs: DataFrame, similar: float = SIMILAR, list_chars: int = LIST_CHARS) -> DataFrame:
     """``(doc_id, line_no, kept_doc, kept_line)`` of the lines that go, with the line that stands for them.
 
     Of similar lines the first one stays: that of the smallest ``doc_id``, and
-    in it the smallest number.  Blank lines are left alone.
+    in it the smallest number.  Blank lines are left alone.  Lines that share a
+    band are compared in lists of about ``list_chars`` characters at most.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = document_lines(docs).withColumn("key", F.xxhash64("line"))
@@ -155,7 +159,7 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
             links = [link for keys, lines in zip(*(c.to_pylist() for c in batch.columns)) for link in similar_links(zip(keys, lines), similar)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    members = alike.groupBy("group").agg(F.collect_list(F.struct("key", "line")).alias("lines")).select("lines.key", "lines.line")
+    members = member_lists(alike, ["group"], F.struct("key", "line"), F.length("line"), list_chars).select("members.key", "members.line")
     same = connected_components(members.mapInArrow(verify, "a long, b long"))
     places = texts.select("doc_id", "line_no", "key").join(same, F.col("key") == F.col("node"), "left")
     places = stored(places.select("doc_id", "line_no", F.coalesce("component", "key").alias("class")), "line_places")

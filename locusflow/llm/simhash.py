@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locusflow.llm.components import connected_components
+from locusflow.llm.groups import member_lists
 from locusflow.llm.tables import stored
 
 SEGMENTS = 8
@@ -27,6 +28,8 @@ SEGMENTS = 8
 KEY_CHAIN = 5
 #: Shingles whose bits are counted at once, which bounds the memory for long texts.
 BLOCK = 1 << 16
+#: Distinct fingerprints with the same key that a task compares at once, about.
+LIST_SIZE = 1 << 20
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -105,12 +108,12 @@ def chain_links(ring: np.ndarray, max_bits: int) -> Iterator[tuple[int, np.ndarr
                 rest = np.delete(rest, near)
 
 
-def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
+def close_fingerprints(prints: DataFrame, max_bits: int, list_size: int = LIST_SIZE) -> DataFrame:
     """Links ``(a, b)`` between distinct ``fingerprint`` values, all within ``max_bits`` bits.
 
     Not every close pair is returned, but those returned connect the same
-    fingerprints.  A group that shares a key is handled as one array of eight
-    bytes for each distinct fingerprint.
+    fingerprints.  Those that share a key are compared in arrays of about
+    ``list_size`` fingerprints at most.
     """
     top = [m - (1 << 64) if m >> 63 else m for m in key_masks(max_bits)]
     turned = F.expr("shiftleft(fingerprint, 8 * start) | shiftrightunsigned(fingerprint, 64 - 8 * start)")
@@ -118,11 +121,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         prints.select("fingerprint", F.explode(F.array(*map(F.lit, range(SEGMENTS)))).alias("start"))
         .select("start", F.when(F.col("start") == 0, F.col("fingerprint")).otherwise(turned).alias("ring"))
         .select("start", "ring", F.explode(F.array(*[F.lit(m).cast("long") for m in top])).alias("mask"))
-        .groupBy("start", "mask", F.col("ring").bitwiseAND(F.col("mask")).alias("key"))
-        .agg(F.collect_list("ring").alias("rings"))
-        .where(F.size("rings") > 1)
-        .select("start", "rings")
+        .withColumn("key", F.col("ring").bitwiseAND(F.col("mask")))
     )
+    lists = member_lists(groups, ["start", "mask", "key"], F.col("ring"), F.lit(1), list_size).select("start", F.col("members").alias("rings"))
 
     def link(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -136,7 +137,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
                 ends = [np.concatenate(x).astype(np.uint64).view(np.int64) for x in (left, right)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in ends], ["a", "b"])
 
-    return groups.mapInArrow(link, "a long, b long").distinct()
+    return lists.mapInArrow(link, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

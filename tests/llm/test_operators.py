@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from locusflow.llm import bpe, embeddings, language, lines, mixing, ngrams, quality, simhash, warc
 from locusflow.llm.components import connected_components
+from locusflow.llm.groups import member_lists
 from locusflow.llm.token_counts import TokenLedger, count_tokens
 from locusflow.session import job_dir
 
@@ -48,6 +49,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 100 for i in range(100, 161)} | {i: 5 for i in [5, *range(200, 240)]}
 
 
+def test_members_of_large_groups_all_meet_in_lists_of_bounded_size(spark):
+    rows = [("large", i, 1) for i in range(300)] + [("small", i, 1) for i in range(20)] + [("one", 0, 500), ("two", 0, 500), ("two", 1, 500)]
+    table = spark.createDataFrame(rows, "name string, id long, weight long")
+    lists = member_lists(table, ["name"], F.col("id"), F.col("weight"), 60).collect()
+    assert max(len(r["members"]) for r in lists) < 100
+    met = {(r["name"], a, b) for r in lists for a in r["members"] for b in r["members"] if a < b}
+    assert met == {(name, a, b) for name, n in (("large", 300), ("small", 20), ("two", 2)) for b in range(n) for a in range(b)}
+    assert member_lists(table.where("false"), ["name"], F.col("id"), F.col("weight"), 60).count() == 0
+
+
 def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(docs, nothing):
     whole = tiktoken.Encoding("t", pat_str=bpe.SPLIT, mergeable_ranks=bpe.read_ranks(RANKS), special_tokens={})
     rows = bpe.decode(bpe.encode(docs.union(docs), RANKS), RANKS).collect()
@@ -185,6 +196,7 @@ def test_similar_lines_go_and_the_first_stays(spark, nothing):
     assert found == {(2, 0, 1, 0), (3, 0, 1, 0)}
     left = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(table).collect()}
     assert left == {1: rows[0][1], 2: "another line, of the second", 4: None, 5: "\n", 6: rows[5][1]}
+    assert found == {tuple(r) for r in lines.repeated_lines(table, list_chars=100).collect()}
     assert lines.repeated_lines(nothing).count() == 0
 
 
