@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from locusflow.llm.tables import stored
+
 WIDTHS, FILTERS, WINDOW = (2, 3, 4), 16, 128
 #: Training documents for each language and windows for each of them, at most.
 DOCS_PER_LANGUAGE, WINDOWS_PER_DOC = 1000, 4
@@ -100,7 +102,11 @@ def train(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> By
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     known = labelled.where("lang is not null and text is not null")
-    chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= docs_per_language)
+    # Those far behind the wanted number are left out first, so that a common language is never ranked as a whole.
+    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("n")), "language_sizes")
+    place = (F.xxhash64("doc_id") / float(1 << 64) + 0.5) * F.col("n")
+    likely = known.select("doc_id", "lang").join(sizes, "lang").where(place <= 2 * docs_per_language + 100)
+    chosen = likely.withColumn("rank", rank).where(F.col("rank") <= docs_per_language)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
