@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ BANDS, BAND_ROWS = 10, 4
 #: Characters whose shingles are hashed at once.
 BLOCK_CHARS = 1 << 20
 #: Characters of lines that are compared with each other at once, about.
-LIST_CHARS = 1 << 22
+LIST_CHARS = 1 << 20
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -75,9 +74,10 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 
 def _band_groups(lines: DataFrame, parts: int) -> DataFrame:
-    """``(group, key)``: keys of distinct lines that share a band, each set of lines once.
+    """``(group, key)``: keys of distinct lines that share a band with the line ``group``, the smallest key among them.
 
-    Bands travel as arrays, one for each task and range of band codes.
+    The bands of near copies mostly have the same smallest key, so a line is in
+    few groups.  Bands travel as arrays, one for each task and range of band codes.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,15 +107,10 @@ def _band_groups(lines: DataFrame, parts: int) -> DataFrame:
         codes, keys = codes[order], keys[order]
         new = np.append(True, (codes[1:] != codes[:-1]) | (keys[1:] != keys[:-1])) if len(codes) else np.zeros(0, bool)
         codes, keys = codes[new], keys[new]
-        starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+        starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))[: len(codes)]
         ends = np.append(starts[1:], len(codes))
-        shared = {keys[a:b].tobytes() for a, b in zip(starts[ends - starts > 1], ends[ends - starts > 1])}
-        names = [xxhash.xxh64_intdigest(x) - (1 << 63) for x in shared]
-        members = [np.frombuffer(x, np.int64) for x in shared]
-        return pa.table({
-            "group": pa.array(np.repeat(np.array(names, np.int64), [len(x) for x in members])),
-            "key": pa.array(np.concatenate([*members, np.zeros(0, np.int64)])),
-        })
+        shared = np.repeat(ends - starts > 1, ends - starts)
+        return pa.table({"group": np.repeat(keys[starts], ends - starts)[shared], "key": keys[shared]})
 
     packed = lines.select("key", "line").mapInArrow(sign, "part int, codes binary, keys binary")
     return packed.groupBy("part").applyInArrow(group, "group long, key long").distinct()
@@ -152,14 +147,15 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR, list_chars: int =
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = document_lines(docs).withColumn("key", F.xxhash64("line"))
     groups = stored(_band_groups(texts, parts), "line_groups")
-    alike = groups.join(texts.join(groups.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")), "key")
+    shared = texts.join(groups.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
+    alike = groups.join(stored(shared.withColumn("chars", F.length("line")), "shared_lines"), "key")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [link for keys, lines in zip(*(c.to_pylist() for c in batch.columns)) for link in similar_links(zip(keys, lines), similar)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    members = member_lists(alike, ["group"], F.struct("key", "line"), F.length("line"), list_chars).select("members.key", "members.line")
+    members = member_lists(alike, ["group"], F.struct("key", "line"), F.col("chars"), list_chars).select("members.key", "members.line")
     same = connected_components(members.mapInArrow(verify, "a long, b long"))
     places = texts.select("doc_id", "line_no", "key").join(same, F.col("key") == F.col("node"), "left")
     places = stored(places.select("doc_id", "line_no", F.coalesce("component", "key").alias("class")), "line_places")
