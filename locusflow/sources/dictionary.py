@@ -80,16 +80,24 @@ def select_dictionary(entries: DataFrame, dict_name: str) -> DataFrame:
 def validated_dictionary(entries: DataFrame) -> DataFrame:
     """Check one dictionary's ``chrom, custom_name`` entries and return them.
 
-    Raises :class:`ValueError` naming the first problems found.  The check is
-    one small aggregate over the dictionary, run before anything is written.
+    Raises :class:`ValueError` naming the first problems found.  One small
+    aggregate, run before anything is written, finds whether there are any and how
+    many entries there are; up to ``BROADCAST_MAX_ENTRIES`` are marked for broadcast.
     """
     if "dict_name" not in entries.columns:
         entries = entries.withColumn("dict_name", F.lit(""))
-    found = dictionary_violations(entries).limit(5).collect()
-    if found:
-        detail = ", ".join(f"{r['problem']} {r['chrom']!r} ({r['n_lines']} lines)" for r in found)
+    per_key = entries.groupBy("dict_name", "chrom").agg(
+        F.count(F.lit(1)).alias("n"), F.count("custom_name").alias("n_named")
+    )
+    found = per_key.agg(
+        F.sum("n").alias("entries"), F.count_if((F.col("n") > 1) | (F.col("n_named") < F.col("n"))).alias("problems")
+    ).first()
+    if found["problems"]:
+        first = dictionary_violations(entries).limit(5).collect()
+        detail = ", ".join(f"{r['problem']} {r['chrom']!r} ({r['n_lines']} lines)" for r in first)
         raise ValueError(f"invalid rename dictionary: {detail}")
-    return entries.select("chrom", "custom_name")
+    names = entries.select("chrom", "custom_name")
+    return F.broadcast(names) if (found["entries"] or 0) <= BROADCAST_MAX_ENTRIES else names
 
 
 def load_dictionary(spark: SparkSession, dictionary_lines: DataFrame, dict_name: str) -> DataFrame:
