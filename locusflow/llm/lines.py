@@ -128,7 +128,9 @@ def similar_links(lines: Iterable[tuple[int, str]], similar: float) -> Iterator[
         while front and rest:
             (here, shingles), apart = front.pop(), []
             for other in rest:
-                both = len(shingles & other[1])
+                both = min(len(shingles), len(other[1]))  # at most; lines of too different size need no closer look
+                if both >= similar * max(len(shingles), len(other[1])):
+                    both = len(shingles & other[1])
                 if both >= similar * (len(shingles) + len(other[1]) - both):
                     yield here, other[0]
                     front.append(other)
