@@ -200,6 +200,53 @@ def test_similar_lines_go_and_the_first_stays(spark, nothing):
     assert lines.repeated_lines(nothing).count() == 0
 
 
+def test_lines_of_a_large_group_link_as_a_full_comparison_does(spark):
+    def near(seed, copies):
+        return [f"{prose(seed, 20)} {i}" for i in range(copies)]
+
+    # Two classes of near copies, a chain whose ends are not similar, and lines on their own.
+    text, other = prose(20, 20), prose(21, 20)
+    chain = [other[: 6 * k] + text[6 * k :] for k in range(min(len(text), len(other)) // 6)]
+    rows = [(1, key, line, len(line)) for key, line in enumerate([*near(22, 400), *near(23, 90), *chain, *(prose(i, 20) for i in range(30, 50))])]
+    alike = spark.createDataFrame(rows, "group long, key long, line string, chars int")
+    shingles = [lines.shingles_of(r[2]) for r in rows]
+    close = [(a, b) for a in range(len(rows)) for b in range(a) if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    expected = _components({i: i for i in range(len(rows))}, close)
+    for list_chars in (3000, 1 << 20):
+        found = {r["node"]: r["component"] for r in lines.similar_classes(alike, 0.8, list_chars).collect()}
+        assert {i: found.get(i, i) for i in expected} == expected
+
+
+def test_work_on_near_copies_of_a_line_grows_with_their_number(spark):
+    compared = []
+    for copies in (5000, 20000):
+        alike = spark.range(copies).selectExpr("1L AS group", "id AS key", "concat('line number ', id) AS line", "100 AS chars")
+        members = lines.block_lists(alike, lines.large_groups(alike, 100_000)).select(F.size("members").alias("n"))
+        compared.append(members.agg(F.sum("n"), F.max("n")).first())
+    assert compared[1][0] < 5 * compared[0][0] and compared[1][1] < 1000
+
+
+def test_lines_of_a_common_band_are_grouped_across_batches(spark):
+    same = [prose(9, 60) + f" {i}" for i in range(300)]
+    table = spark.createDataFrame([(i, line) for i, line in enumerate([*same, *same[:50]])], "doc_id long, text string").repartition(4)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        keyed = table.select(F.xxhash64("text").alias("key"), F.col("text").alias("line"))
+        found = {tuple(r) for r in lines._band_groups(keyed, 8).collect()}
+        gone = {tuple(r) for r in lines.repeated_lines(table, list_chars=5000).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    rows = keyed.distinct().collect()
+    bands = lines.signatures([r["line"] for r in rows]) & ~lines.MORE
+    members = {}
+    for row, codes in zip(rows, bands.tolist()):
+        for code in codes:
+            members.setdefault(code, set()).add(row["key"])
+    assert {(min(keys), key) for keys in members.values() if len(keys) > 1 for key in keys} <= found
+    assert gone == {(i, 0, 0, 0) for i in range(1, 350)}
+
+
 def test_vectors_link_as_a_full_comparison_does(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 16))
