@@ -23,6 +23,7 @@ from locusflow.llm.tables import stored
 TILE_ROWS = 2048
 #: Cosines this close to the threshold are computed again from the vectors as given.
 ROUNDING = 1e-9
+LINKS = "first_id long, n_links long, other long"
 
 
 def usable(vector: str) -> Column:
@@ -100,18 +101,20 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, tile_rows: int =
     Returns one row per input row: ``vec_id``; ``n_links``, the other vectors
     linked directly, copies counted; ``component_id``, the smallest ``vec_id``
     reachable by links; and ``kept``, true for the one vector that stands for
-    its component.  Vectors that are null, zero, hold null or non-finite
-    components, or have another length than most, link with nothing.
+    its component.  Vectors link only with those of the same length; those that
+    are null, zero, or hold null or non-finite components link with nothing.
     """
+    spark = vectors.sparkSession
     given = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     found = given.where(usable("embedding"))
-    sizes = found.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    dims = sizes["dims"] if sizes else 0
-    distinct = found.where(F.size("embedding") == dims).groupBy("embedding")
-    distinct = stored(distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct_vectors")
-    axes = principal_axes(distinct, dims) if dims else np.zeros((0, 0))
-    tiles = stored(_tiles(distinct, axes, tile_rows), "vector_tiles")
-    found = stored(_compare(tiles, axes, threshold), "vector_links")
+    distinct = stored(found.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "distinct_vectors")
+    lengths = [row["dims"] for row in distinct.select(F.size("embedding").alias("dims")).distinct().orderBy("dims").collect()]
+    found = spark.createDataFrame([], LINKS)
+    for dims in lengths:
+        same = distinct.where(F.size("embedding") == dims)
+        axes = principal_axes(same, dims)
+        tiles = stored(_tiles(same, axes, tile_rows), "vector_tiles")
+        found = found.union(stored(_compare(tiles, axes, threshold), "vector_links"))
 
     links = found.where("other is not null").select(F.col("first_id").alias("a"), F.col("other").alias("b"))
     counts = found.where("other is null").groupBy("first_id").agg(F.sum("n_links").alias("n_links"))
@@ -131,7 +134,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, tile_rows: int =
 
 def _tiles(distinct: DataFrame, axes: np.ndarray, tile_rows: int) -> DataFrame:
     """Neighbours along the first principal axis packed together, with their range on it."""
-    first = list(axes[:, 0]) if len(axes) else []
+    first = list(axes[:, 0])
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     along = F.aggregate(F.zip_with("embedding", F.array(*map(F.lit, map(float, first))), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x) / norm
     placed = distinct.withColumn("along", F.when((norm > 0) & (norm < float("inf")), along).otherwise(0.0))
@@ -204,4 +207,4 @@ def _compare(tiles: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
                     ["first_id", "n_links", "other"],
                 )
 
-    return both.mapInArrow(compare, "first_id long, n_links long, other long")
+    return both.mapInArrow(compare, LINKS)

@@ -263,6 +263,14 @@ def test_vectors_link_as_a_full_comparison_does(spark):
     assert {r["vec_id"]: r["n_links"] for r in rows} == {i: int(close[i].sum()) - 1 if i < len(good) else 0 for i in expected}
 
 
+def test_vectors_of_every_length_link_with_their_like(spark):
+    vectors = [[1.0, 0.0, 2.0], [1.0, 0.0, 2.1], [0.0, 1.0, 0.0], [3.0, 4.0], [3.0, 4.0], [3.0, 4.1], [5.0], [1.0, 0.0, 2.0, 0.0]]
+    found = embeddings.near_duplicates(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["component_id"], r["n_links"]) for r in found} == {
+        0: (0, 1), 1: (0, 1), 2: (2, 0), 3: (3, 2), 4: (3, 2), 5: (3, 2), 6: (6, 0), 7: (7, 0)
+    }
+
+
 def test_archives_store_equal_payloads_once(spark):
     page = "<p>" + "long page é " * 200
     rows = [(1, "http://a/", page), (2, None, page), (3, "http://c/ d", page), (4, "u", None), (5, "u", "short"), (6, "u", "short")]
