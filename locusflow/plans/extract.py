@@ -8,7 +8,7 @@ whose first call is too shallow yields nothing even if a later call is deeper.
 from __future__ import annotations
 
 import hashlib
-from urllib.parse import unquote
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from locusflow.session import job_dir
 from locusflow.sources import storage
 from locusflow.sources.records import read_call_records
 from locusflow.sources.storage import VARIANT_COLUMNS
-from locusflow.sources.text import read_numbered_lines
+from locusflow.sources.text import read_lines
 from locusflow.sources.vcf_text import parse_vcf_lines, records_from_text
 
 
@@ -85,7 +85,8 @@ def extract_snps_restartable(
     marks the stage complete only after every task has committed.  A rerun over
     unchanged input goes on from a complete stage, and overwrites what an
     interrupted one left; changed input starts a stage of its own.  The
-    output table is then replaced as a whole, see :func:`storage.publish`.
+    output table is then replaced as a whole, see :func:`storage.publish`.  Returns
+    the folder of its new version.
     """
     staged = f"{work_dir.rstrip('/')}/{run_key(path, storage.fingerprint(spark, path), coverage, depth_source, on_null)}"
     if not storage.is_complete(spark, staged):
@@ -111,41 +112,56 @@ def merge_new_calls_into_stored(
     coverage: int,
     out_path: str | None = None,
 ) -> str:
-    """Upsert extracted ``records`` into the table at ``stored_path`` and return the table's path.
+    """Upsert extracted ``records`` into the table at ``stored_path`` and return the folder of the new version.
 
     The merged table replaces the one at ``out_path`` (default: ``stored_path``)
     as a whole, see :func:`storage.publish`.  A failure leaves the old table.
     """
-    target = out_path or stored_path
-    storage.recover(spark, target)
     stored = storage.parquet_scan(spark, stored_path)
     new_rows = extract_first_calls(records, coverage, "format", "drop")
-    return storage.publish(spark, merge_new_calls(stored, new_rows), target)
+    return storage.publish(spark, merge_new_calls(stored, new_rows), out_path or stored_path)
+
+
+def _listed(spark: SparkSession, path: str, names: str | None) -> dict[str, str]:
+    """Files at ``path`` without stored variant tables: ``{encoded path that scans report: plain path}``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if names:
+        reader = reader.option("pathGlobFilter", names)
+    files = reader.load(path).where(~F.col("path").rlike(storage.INSIDE_OUTPUT))
+    found = {row[0]: row[1] for row in files.select("_metadata.file_path", "path").collect()}  # one row for each file
+    if not found:
+        raise FileNotFoundError(f"no input file at {path}" + (f" with a name like {names}" if names else ""))
+    return found
 
 
 def extract_vcf_files(
-    spark: SparkSession, path: str, coverage: int, depth_source: str = "format", on_null: str = "error", names: str = "*.{vcf,vcf.gz}"
+    spark: SparkSession, path: str, coverage: int, depth_source: str = "format", on_null: str = "error", names: str | None = None
 ) -> list[str]:
     """Extract each plain or gzip VCF file at ``path`` (a file or folder) on its own.
 
-    Puts a table ``<file>.LargerThenCoverage-<n>.parquet`` beside every file whose
-    name matches ``names`` and returns the tables' paths; an earlier table of that
-    name is moved aside as in :func:`storage.publish`.  Lines with fewer than 10
-    fields or a position that is not all digits are left out.
+    Puts a table ``<file>.LargerThenCoverage-<n>.parquet`` beside every file and
+    returns the tables' paths.  Any file name will do, and ``names`` narrows a folder
+    down to a pattern; tables that an earlier run put there are no input.  A path
+    without files is an error.  An earlier table of the same name is moved aside, see
+    :func:`storage.place_all`.  Lines with fewer than 10 fields or a position that
+    is not all digits are left out.
 
-    One job handles all files: the rows are staged by file, and each file's
-    folder is then moved to its name.
+    One job handles all files in one scan, as the first call of a locus needs only
+    the order of lines.  The rows are staged by file, and each file's folder is
+    then moved to its name.
     """
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(path)
-    files = [row[0] for row in listed.select("_metadata.file_path").collect()]
-    records = records_from_text(parse_vcf_lines(read_numbered_lines(spark, path, names)))
+    files = _listed(spark, path, names)
+    lines = read_lines(spark, [re.sub(r"([\\\[\]{}*?])", r"\\\1", file) for file in files.values()])
+    records = records_from_text(parse_vcf_lines(lines.withColumnRenamed("place", "line_no")))
     slim = records.select("file_path", "line_no", "chrom", "pos", depth_column(depth_source).alias("dp"), "ref", "alt")
     kept = filter_min_depth(first_per_group(slim, ("file_path", "chrom", "pos"), [F.col("line_no").asc()]), coverage, on_null)
     staged = job_dir(spark, "extracted_files")
     by_file = kept.select(*VARIANT_COLUMNS, F.sha1("file_path").alias("file")).hint("rebalance", "file")
     by_file.write.partitionBy("file").parquet(staged)
-    written = []
-    for file in files:
-        target = storage.extracted_path(unquote(file), coverage)
-        written.append(storage.place(spark, f"{staged}/file={hashlib.sha1(file.encode()).hexdigest()}", target))
-    return written
+    return storage.place_all(
+        spark,
+        {
+            storage.extracted_path(plain, coverage): f"{staged}/file={hashlib.sha1(encoded.encode()).hexdigest()}"
+            for encoded, plain in files.items()
+        },
+    )

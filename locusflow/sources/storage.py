@@ -9,6 +9,7 @@ the renaming appends ``.CSV-Mapped.parquet``.  Writes overwrite.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from locusflow.sources.records import VARIANT_SCHEMA
 
 VARIANT_COLUMNS = ("chrom", "pos", "dp", "ref", "alt")
+#: Matches the path of a file inside a table that an extraction or a renaming wrote.
+INSIDE_OUTPUT = r"\.(LargerThenCoverage-[0-9]+|CSV-Mapped)\.parquet[^/]*/"
 
 
 def extracted_path(source_path: str, coverage: int, out_dir: str | None = None) -> str:
@@ -32,8 +35,8 @@ def mapped_path(source_path: str, out_dir: str | None = None) -> str:
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """A stored variant table, columns selected by name in the canonical order."""
-    return spark.read.schema(VARIANT_SCHEMA).parquet(path).select(*VARIANT_COLUMNS)
+    """The newest version of a stored variant table, columns selected by name in the canonical order."""
+    return spark.read.schema(VARIANT_SCHEMA).parquet(current(spark, path)).select(*VARIANT_COLUMNS)
 
 
 def write_variants(df: DataFrame, path: str) -> str:
@@ -74,41 +77,58 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def next_version(path: str) -> str:
-    """Where the next table of ``path`` is written before it is published."""
-    return f"{path.rstrip('/')}.next"
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the published versions of the table at ``path``."""
+    fs, folder = _hadoop_fs(spark, path)
+    if not fs.exists(folder) or not fs.getFileStatus(folder).isDirectory():
+        return []
+    names = [entry.getPath().getName() for entry in fs.listStatus(folder)]
+    return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
 
 
-def recover(spark: SparkSession, path: str) -> None:
-    """Finish a publication that was cut off after the old table was moved aside."""
-    if not exists(spark, path) and is_complete(spark, next_version(path)):
-        _rename(spark, next_version(path), path)
+def current(spark: SparkSession, path: str) -> str:
+    """The folder that holds the newest version of the table at ``path``: ``path`` itself if none was published."""
+    versions = _versions(spark, path)
+    return f"{path.rstrip('/')}/version={max(versions)}" if versions else path
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Replace the table at ``path`` by ``df``, which may be derived from it.
-
-    The new table is first written whole beside the old one.  Then the old one
-    is renamed to ``<path>.replaced-<id>`` and stays there, and the new one is
-    renamed into place.  Readers find the old or the new table, never a part
-    of one.  A run that dies between the two renames is completed by
-    :func:`recover`, which every later publication starts with.
+    """Replace the table at ``path`` by ``df``, which may be derived from it; return the new version's folder.
+
+    The new table is written whole to a hidden folder and appears as
+    ``<path>/version=<n>`` by one rename.  At any time :func:`parquet_scan` finds
+    a complete table, and a job that is reading the old version goes on
+    undisturbed, as old versions stay until you remove them.  A run that dies
+    leaves the table as it was.  One job at a time may publish to a table.  The
+    folder of a version stands for its table here.
     """
-    recover(spark, path)
-    return place(spark, write_variants(df, next_version(path)), path)
+    root = re.sub(r"/version=[0-9]+$", "", path.rstrip("/"))
+    written = write_variants(df, f"{root}/_writing-{uuid.uuid4().hex}")
+    version = f"{root}/version={max(_versions(spark, root), default=0) + 1}"
+    _rename(spark, written, version)
+    return version
 
 
-def place(spark: SparkSession, source: str, path: str) -> str:
-    """Move the variant table at ``source`` to ``path``, after a table that is there has been moved aside.
+def place_all(spark: SparkSession, moves: dict[str, str]) -> list[str]:
+    """Move variant tables to new paths, given as ``{path: source}``; return the paths.
 
-    No folder at ``source`` stands for a table without rows.
+    A table that is at a path is moved aside, to ``<path>.replaced-<id>``.  No
+    folder at a source stands for a table without rows.
     """
-    if not exists(spark, source):
-        write_variants(spark.createDataFrame([], VARIANT_SCHEMA), source)
-    if exists(spark, path):
-        _rename(spark, path, f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}")
-    _rename(spark, source, path)
-    return path
+    empty = None
+    for path, source in moves.items():
+        fs, folder = _hadoop_fs(spark, source)
+        if not fs.exists(folder):
+            empty = empty or write_variants(spark.createDataFrame([], VARIANT_SCHEMA), f"{source}.empty")
+            copied = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+                fs, _hadoop_fs(spark, empty)[1], fs, folder, False, spark.sparkContext._jsc.hadoopConfiguration()
+            )
+            if not copied:
+                raise OSError(f"could not write {source}")
+        if exists(spark, path):
+            _rename(spark, path, f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}")
+        _rename(spark, source, path)
+    return list(moves)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -7,6 +7,7 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from locusflow.operators.contigs import contig_summary, rename_contigs
@@ -15,7 +16,7 @@ from locusflow.operators.loci import extract_first_calls
 from locusflow.plans import extract, rename, report
 from locusflow.sources import dictionary, storage
 from locusflow.sources.records import CALL_RECORD_SCHEMA, MANIFEST_SCHEMA
-from locusflow.sources.text import read_numbered_lines
+from locusflow.sources.text import read_lines, read_numbered_lines
 from locusflow.sources.vcf_text import malformed_lines, parse_vcf_lines, records_from_text, vcf_scan
 
 # (chrom, pos, ref, alt, info, sample) in file order; FORMAT is GT:DP.
@@ -182,20 +183,22 @@ def test_merge_replaces_the_table_whole(spark, scratch, monkeypatch):
         with pytest.raises(KeyboardInterrupt):
             merge()
     assert count() == 1
-    rename_one, done = storage._rename, []
+    def counting(step):  # the table can be read whole before and after every step
+        def counted(*args):
+            before = count()
+            result = step(*args)
+            assert count() >= before > 0
+            return result
 
-    def rename_once(*args):
-        done.append(args) if not done else killed()
-        rename_one(*args)
+        return counted
 
-    with monkeypatch.context() as m:  # killed when only the old table has been moved
-        m.setattr(storage, "_rename", rename_once)
-        with pytest.raises(KeyboardInterrupt):
-            merge()
-    storage.recover(spark, path)
-    assert count() == 5
-    merge()
-    assert count() == 5
+    old = storage.parquet_scan(spark, path)
+    with monkeypatch.context() as m:
+        m.setattr(storage, "_rename", counting(storage._rename))
+        m.setattr(storage, "write_variants", counting(storage.write_variants))
+        merge()
+    assert count() == 5 and old.count() == 1
+    assert storage.parquet_scan(spark, merge()).count() == count() == 5
 
 
 def test_extraction_of_vcf_files(spark, scratch):
@@ -213,6 +216,15 @@ def test_extraction_of_vcf_files(spark, scratch):
         assert rows_of(storage.parquet_scan(spark, min(paths))) == rows_of(want)
         assert storage.parquet_scan(spark, max(paths)).count() == 0
     assert len(extract.extract_vcf_files(spark, f"{scratch}/vcf/a.vcf", 40, on_null="drop")) == 1
+    odd = f"{scratch}/calls [1]{{x}}.txt"
+    os.rename(f"{scratch}/vcf/a.vcf", odd)
+    (path,) = extract.extract_vcf_files(spark, odd.replace("[", "?").replace("{", "?"), 40, on_null="drop")
+    assert path.endswith("/calls [1]{x}.txt.LargerThenCoverage-40.parquet")
+    assert rows_of(storage.parquet_scan(spark, path.replace("[", "?").replace("{", "?"))) == rows_of(
+        extract_first_calls(records_df(spark), 40, on_null="drop")
+    )
+    with pytest.raises(FileNotFoundError):
+        extract.extract_vcf_files(spark, f"{scratch}/vcf", 40, names="*.bcf")
 
 
 def test_renaming_with_a_dictionary_file(spark, scratch):
@@ -262,6 +274,23 @@ def test_text_files_plain_gzip_and_splits(spark, scratch):
     )
 
 
+def test_no_line_is_lost_when_cores_come_or_go(spark, scratch):
+    n = 600_000
+    with open(f"{scratch}/long.vcf", "w") as f:
+        f.writelines(f"{k}\t{'x' * 55}\n" for k in range(1, n + 1))
+    number = F.split("line", "\t")[0].cast("long")
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+        lines, unnumbered = read_numbered_lines(spark, scratch), read_lines(spark, scratch)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "7")
+        assert lines.agg(F.count("*"), F.count_if(F.col("line_no") == number)).first()[:] == (n, n)
+        assert lines.where("line_no = 300000").select(number).first()[0] == 300_000
+        steps = unnumbered.select((number - F.lag(number, 1, 0).over(Window.partitionBy("file_path").orderBy("place"))).alias("step"))
+        assert steps.groupBy("step").count().collect() == [(1, n)]
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
 def test_scan_and_quarantine(spark):
     text = [
         "##fileformat=VCFv4.1", "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1",
