@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.llm import bpe, embeddings, language, lines, mixing, ngrams, quality, simhash, warc
+from locusflow.llm import automaton, bpe, embeddings, language, lines, mixing, ngrams, quality, simhash, warc
 from locusflow.llm.tables import id_bucket
 from locusflow.llm.token_counts import TokenLedger, count_tokens
 from locusflow.session import job_dir
 
 TOKENIZER = "byte_bpe_50k"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def ranks_path() -> str:
@@ -38,6 +39,18 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def word_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document by the tokenizer whose tokens end words, decode it again, and return digests of both."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    encoded = automaton.encode(read(spark, tables_dir, "documents"), path)
+    return automaton.decode(encoded, path).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a quarter of them, by id, is held out from training."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
