@@ -117,6 +117,7 @@ def group_variants(words: DataFrame, ratio: int = RATIO) -> DataFrame:
     ``root``, the end of the chain of forms, the word itself without one; ``n``;
     ``n_near``, how many words are near; and ``form_n``.
     """
+    words = stored(words.select("word", "n"), "words")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")
     near = _near_pairs(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     form_n = -F.col("best.less")
