@@ -129,7 +129,9 @@ class _Fields(dict):
         return packed
 
 
-_fields = lru_cache(maxsize=1)(_Fields)
+@lru_cache(maxsize=1)
+def _fields(path: str) -> _Fields:
+    return _Fields(path)
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
