@@ -23,8 +23,10 @@ from tokenizers import Tokenizer
 
 #: What stands between two runs of this in a text never shares a token: ASCII white space.
 FIELD = r"[^\x20\x09-\x0D]+"
-#: Fields whose ids a worker remembers at a time.
-REMEMBERED = 500_000
+#: Fields after which a worker forgets those that it has not met for as long.
+REMEMBERED = 250_000
+#: Transitions that a worker keeps in its table.
+TRANSITIONS = 500_000
 NEVER = 1 << 62
 
 
@@ -40,7 +42,8 @@ class Automaton:
     """
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], suffix: str = ""):
-        self.vocabulary, self.suffix = vocabulary, suffix
+        self.suffix = suffix
+        self.table: dict[tuple[int, int], bool] = {}  # transitions that words have needed so far
         self.longest = max((len(token) for token in vocabulary), default=0)
         self.cut: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
@@ -75,25 +78,38 @@ class Automaton:
     def encode(self, word: str) -> list[int]:
         """Labels of the path that spells ``word``, whose last letter carries the suffix.
 
-        Each beginning of the word has one path of its own, so one token for each
-        place is all there is to remember.
+        Follows the longest arc first and goes back where there is none.  Each
+        beginning of the word has one path only, so no place is come to twice.
         """
-        last: list[int | None] = [None] * (len(word) + 1)
-        start = [0] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            suffix = self.suffix if end == len(word) else ""
-            for begin in range(max(0, end - self.longest), end):
-                token = self.arcs.get(word[begin:end] + suffix)
-                if token is not None and (begin == 0 or last[begin] is not None and self.leads(last[begin], token)):
-                    last[end], start[end] = token, begin
-                    break
-        path, end = [], len(word)
-        while end:
-            if last[end] is None:
+        size, arcs, table = len(word), self.arcs, self.table
+        path: list[int] = []
+        starts, seen = [0], {0}
+        begin, end = 0, min(size, self.longest)
+        if len(table) > TRANSITIONS:
+            table.clear()
+        while begin < size:
+            while end > begin:
+                token = arcs.get(word[begin:] + self.suffix if end == size else word[begin:end])
+                if token is not None and end not in seen:
+                    if not path:
+                        break
+                    if (there := table.get((path[-1], token))) is None:
+                        there = table[path[-1], token] = self.leads(path[-1], token)
+                    if there:
+                        break
+                end -= 1
+            if end > begin:
+                path.append(token)
+                starts.append(end)
+                seen.add(end)
+                begin, end = end, min(size, end + self.longest)
+            elif path:  # no way on from here
+                end = starts.pop() - 1
+                begin = starts[-1]
+                path.pop()
+            else:
                 raise ValueError(f"no path spells {word!r}")
-            path.append(last[end])
-            end = start[end]
-        return path[::-1]
+        return path
 
 
 class _Fields(dict):
@@ -107,26 +123,33 @@ class _Fields(dict):
             token["single_word"] or token["lstrip"] or token["rstrip"] or token["normalized"] for token in added
         ):
             raise ValueError(f"{path} has rules that are not supported")
+        self.before: dict[str, bytes] = {}
         tokenizer = Tokenizer.from_file(path)
         self.normal, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.automaton = Automaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
+        automaton = Automaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
+        self.encode_word = lru_cache(maxsize=REMEMBERED)(automaton.encode)
         self.added = {token["content"]: token["id"] for token in added}
         self.find_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")").split
         self.labels = {number: token for token, number in (model["vocab"] | self.added).items()}
 
     def __missing__(self, field: str) -> bytes:
+        if len(self) >= REMEMBERED:  # what was met since the last time is kept for as long again
+            self.before = dict(self)
+            self.clear()
+        ids = self.before.pop(field, None)
+        self[field] = ids = self.encoded(field) if ids is None else ids
+        return ids
+
+    def encoded(self, field: str) -> bytes:
         ids: list[int] = []
         for piece in self.find_added(field) if self.added else [field]:
             if piece in self.added:
                 ids.append(self.added[piece])
             elif piece:
                 for word, _ in self.split(self.normal(piece)):
-                    ids += self.automaton.encode(word)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[field] = packed = np.array(ids, "<u4").tobytes()
-        return packed
+                    ids += self.encode_word(word)
+        return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
