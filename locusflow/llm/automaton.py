@@ -24,9 +24,9 @@ from tokenizers import Tokenizer
 #: What stands between two runs of this in a text never shares a token: ASCII white space.
 FIELD = r"[^\x20\x09-\x0D]+"
 #: Fields after which a worker forgets those that it has not met for as long.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 #: Transitions that a worker keeps in its table.
-TRANSITIONS = 500_000
+TRANSITIONS = 200_000
 NEVER = 1 << 62
 
 
@@ -131,7 +131,6 @@ class _Fields(dict):
         self.encode_word = lru_cache(maxsize=REMEMBERED)(automaton.encode)
         self.added = {token["content"]: token["id"] for token in added}
         self.find_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")").split
-        self.labels = {number: token for token, number in (model["vocab"] | self.added).items()}
 
     def __missing__(self, field: str) -> bytes:
         if len(self) >= REMEMBERED:  # what was met since the last time is kept for as long again
@@ -157,6 +156,14 @@ def _fields(path: str) -> _Fields:
     return _Fields(path)
 
 
+@lru_cache(maxsize=1)
+def read_labels(path: str) -> dict[int, str]:
+    """Tokens of a tokenizer file by their ids, special ones included."""
+    with open(path, encoding="utf-8") as file:
+        rules = json.load(file)
+    return {number: token for token, number in rules["model"]["vocab"].items()} | {t["id"]: t["content"] for t in rules["added_tokens"]}
+
+
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, ids)`` of every document: token ids as little-endian unsigned 32-bit integers.
 
@@ -182,7 +189,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Adds ``decoded`` to ``(doc_id, ids)``: the labels of the ids, special tokens included, joined by spaces."""
 
     def labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = _fields(tokenizer_path).labels.__getitem__
+        label = read_labels(tokenizer_path).__getitem__
         for batch in batches:
             texts = [" ".join(map(label, np.frombuffer(ids.as_py(), "<u4").tolist())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
