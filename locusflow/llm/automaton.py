@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -112,6 +114,20 @@ class Automaton:
         return path
 
 
+def _plain_words(rules: dict) -> Callable[[str], list[str]] | None:
+    """What splits printable ASCII text in lower case as the tokenizer's own rules do, if they are of the usual kind.
+
+    On such text, composing letters and mapping bytes to letters change nothing.
+    """
+    normalizers = [step["type"] for step in rules["normalizer"].get("normalizers", [])]
+    splits = rules["pre_tokenizer"].get("pretokenizers", [])
+    if normalizers != ["NFC", "Replace", "Lowercase"] or [step["type"] for step in splits] != ["Split", "ByteLevel"]:
+        return None
+    if splits[0]["behavior"] != "Removed" or not splits[0]["invert"] or splits[1]["add_prefix_space"] or splits[1]["use_regex"]:
+        return None
+    return regex.compile(splits[0]["pattern"]["Regex"]).findall
+
+
 class _Fields(dict):
     """Ids of each field of a text, as little-endian unsigned 32-bit integers."""
 
@@ -129,6 +145,7 @@ class _Fields(dict):
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         automaton = Automaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.encode_word = lru_cache(maxsize=REMEMBERED)(automaton.encode)
+        self.plain_words = _plain_words(rules)
         self.added = {token["content"]: token["id"] for token in added}
         self.find_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")").split
 
@@ -141,14 +158,18 @@ class _Fields(dict):
         return ids
 
     def encoded(self, field: str) -> bytes:
-        ids: list[int] = []
+        ids = array("I")
+        if self.plain_words and field.isascii() and field.isprintable() and "<" not in field:
+            for word in self.plain_words(field.lower()):
+                ids.extend(self.encode_word(word))
+            return ids.tobytes()
         for piece in self.find_added(field) if self.added else [field]:
             if piece in self.added:
                 ids.append(self.added[piece])
             elif piece:
                 for word, _ in self.split(self.normal(piece)):
-                    ids += self.encode_word(word)
-        return np.array(ids, "<u4").tobytes()
+                    ids.extend(self.encode_word(word))
+        return ids.tobytes()
 
 
 @lru_cache(maxsize=1)
