@@ -66,7 +66,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path where nothing is yet."""
     fs, hpath = _hadoop_fs(spark, source)
     if not fs.rename(hpath, _hadoop_fs(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
@@ -105,7 +106,7 @@ def publish(spark: SparkSession, df: DataFrame, path: str) -> str:
     root = re.sub(r"/version=[0-9]+$", "", path.rstrip("/"))
     written = write_variants(df, f"{root}/_writing-{uuid.uuid4().hex}")
     version = f"{root}/version={max(_versions(spark, root), default=0) + 1}"
-    _rename(spark, written, version)
+    rename(spark, written, version)
     return version
 
 
@@ -126,8 +127,8 @@ def place_all(spark: SparkSession, moves: dict[str, str]) -> list[str]:
             if not copied:
                 raise OSError(f"could not write {source}")
         if exists(spark, path):
-            _rename(spark, path, f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}")
-        _rename(spark, source, path)
+            rename(spark, path, f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}")
+        rename(spark, source, path)
     return list(moves)
 
 

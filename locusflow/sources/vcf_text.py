@@ -54,7 +54,8 @@ def parse_vcf_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed(parsed: DataFrame) -> DataFrame:
+def typed_records(parsed: DataFrame, *more) -> DataFrame:
+    """Call-record columns, and ``more``, from lines split by :func:`parse_vcf_lines`."""
     f = F.col("fields")
     return parsed.select(
         "file_path",
@@ -71,12 +72,13 @@ def _typed(parsed: DataFrame) -> DataFrame:
         F.when(F.col("n_fields") > FIXED_FIELDS, F.slice(f, FIXED_FIELDS + 1, F.col("n_fields") - FIXED_FIELDS))
         .otherwise(F.array().cast("array<string>"))
         .alias("samples"),
+        *more,
     )
 
 
 def vcf_scan(lines: DataFrame) -> DataFrame:
     """One typed row per well-formed data line (8+ fields, numeric POS)."""
-    return _typed(parse_vcf_lines(lines).where(F.col("problem").isNull()))
+    return typed_records(parse_vcf_lines(lines).where(F.col("problem").isNull()))
 
 
 def scan_to_tables(lines: DataFrame, records_path: str, quarantine_path: str) -> tuple[str, str]:
@@ -92,7 +94,7 @@ def scan_to_tables(lines: DataFrame, records_path: str, quarantine_path: str) ->
 
 def records_from_text(parsed: DataFrame) -> DataFrame:
     """Call-record rows (``record_id`` null) from lines an extraction accepts."""
-    return _typed(parsed.where(F.col("_ok10"))).withColumn("record_id", F.lit(None).cast("bigint"))
+    return typed_records(parsed.where(F.col("_ok10"))).withColumn("record_id", F.lit(None).cast("bigint"))
 
 
 def header_sample_counts(lines: DataFrame) -> DataFrame:

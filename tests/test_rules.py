@@ -194,7 +194,7 @@ def test_merge_replaces_the_table_whole(spark, scratch, monkeypatch):
 
     old = storage.parquet_scan(spark, path)
     with monkeypatch.context() as m:
-        m.setattr(storage, "_rename", counting(storage._rename))
+        m.setattr(storage, "rename", counting(storage.rename))
         m.setattr(storage, "write_variants", counting(storage.write_variants))
         merge()
     assert count() == 5 and old.count() == 1
