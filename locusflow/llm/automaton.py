@@ -159,7 +159,7 @@ class _Fields(dict):
 
     def encoded(self, field: str) -> bytes:
         ids = array("I")
-        if self.plain_words and field.isascii() and field.isprintable() and "<" not in field:
+        if self.plain_words and field.isascii() and field.isprintable() and not any(map(field.__contains__, self.added)):
             for word in self.plain_words(field.lower()):
                 ids.extend(self.encode_word(word))
             return ids.tobytes()
