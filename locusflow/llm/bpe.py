@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import category, ucd_3_2_0
 from zlib import crc32
 
 import numpy as np
@@ -49,6 +50,17 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def _has_new_letters(text: str) -> bool:
+    """Whether a text has letters, numbers or spaces that Unicode got after version 3.2.
+
+    The tokenizer may be older than this library's patterns and split such a text
+    in its own way, so it gets it whole, as one word.
+    """
+    return not text.isascii() and any(
+        c > "\u021f" and ucd_3_2_0.category(c) == "Cn" and category(c)[0] in "LNZ" for c in set(text)
+    )
+
+
 class _Numbers(dict):
     """Gives each new key the next number."""
 
@@ -86,7 +98,8 @@ def _chunks(docs: DataFrame, buckets: int) -> DataFrame:
         doc_ids, counts, places, words, chars = [], [], [], _Numbers(), 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = find(text.as_py() or "")
+                text = text.as_py() or ""
+                found = [text] if _has_new_letters(text) else find(text)
                 doc_ids.append(doc_id)
                 counts.append(len(found))
                 places.append(np.fromiter(map(words.__getitem__, found), np.uint32, len(found)))
@@ -104,7 +117,7 @@ def _encode_words(words: DataFrame, ranks_path: str) -> DataFrame:
     """Ids of the words of each row; a task sees all rows of its buckets and encodes each distinct word once."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=read_ranks(ranks_path), special_tokens={})
+        whole = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=read_ranks(ranks_path), special_tokens={})
         known: dict[bytes, list[int]] = {}
         for batch in batches:
             counts, ids = [], []

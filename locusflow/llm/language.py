@@ -159,5 +159,12 @@ def predict(docs: DataFrame, net: ByteConvNet) -> DataFrame:
 
 
 def identified(docs: DataFrame, net: ByteConvNet) -> DataFrame:
-    """The documents whose language can be told, all columns kept."""
-    return docs.where(language_of(net)(F.col("text").cast("string"))["lang"] != UNDETERMINED)
+    """The documents whose language can be told, all columns kept; a null ``lang`` is filled with what was found.
+
+    A null text, or one without a letter, has no language.  Repeated rows are each judged alone.
+    """
+    # Not deterministic on paper only, so that the filter below does not run the network a second time.
+    found = language_of(net).asNondeterministic()(F.col("text").cast("string")).alias("found")
+    told = docs.select(F.struct("*").alias("doc"), found).where(F.col("found.lang") != UNDETERMINED)
+    lang = F.coalesce("doc.lang", "found.lang").alias("lang")
+    return told.select(*[lang if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -297,14 +297,16 @@ def repeated_lines(docs: DataFrame, similar: float = SIMILAR, list_chars: int =
 def without_repeated_lines(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, all columns kept.
 
-    Documents that lose all their lines go; those that had none stay.  If the
-    table has ``n_chars``, it is counted anew.
+    Documents that lose all their lines go; those that had none stay, and so do
+    null texts.  If the table has ``n_chars``, it is counted anew.
     """
-    gone = repeated_lines(docs, similar).groupBy(F.col("doc_id").alias("gone_doc")).agg(F.collect_set("line_no").alias("gone_lines"))
-    joined = docs.join(gone, F.col("doc_id") == F.col("gone_doc"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone_lines", i))
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    left = joined.withColumn("text", text).where(F.col("gone_lines").isNull() | (stripped(F.col("text")) != ""))
+    gone = repeated_lines(docs, similar).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    whole = docs.select(F.struct("*").alias("doc"))  # no column of the documents can clash with those added here
+    joined = whole.join(gone, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    kept = F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    left = joined.select("doc", "gone", text.alias("left")).where(F.col("gone").isNull() | (stripped(F.col("left")) != ""))
+    new = {"text": F.col("left")}
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+        new["n_chars"] = F.length("left").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from locusflow.llm.tables import stored
 
-#: Nodes that share a parent, and levels of the tree within a block.
+#: Nodes that share a parent, and levels of the tree that one task builds over a block.
 RUN, LEVELS = 3, 7
-BLOCK = RUN**LEVELS
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
@@ -57,10 +56,10 @@ def _numbered(rows: DataFrame, tree: str, order: list[str]) -> DataFrame:
     return placed.join(starts, [tree, "part"]).select(*rows.columns, (F.col("row") + F.col("start")).alias("place"), "size")
 
 
-def _built(nodes: list[str], size: int) -> list[list[str]]:
+def _built(nodes: list[str], size: int, height: int) -> list[list[str]]:
     """Levels of the tree over one block, of a tree with ``size`` nodes: up to its root, or to the block's."""
     levels = [nodes]
-    while size > 1 and len(levels) <= LEVELS:
+    while size > 1 and len(levels) <= height:
         below = levels[-1]
         levels.append([digest(*below[k : k + RUN]) for k in range(0, len(below), RUN)])
         size = -(-size // RUN)
@@ -82,52 +81,52 @@ def _version(node: str, path: list[tuple[str, str]]) -> str:
     return node
 
 
-def _blocks(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("block", F.floor(F.col("place") / BLOCK))
+def _blocks(nodes: DataFrame, height: int) -> DataFrame:
+    return nodes.withColumn("block", F.floor(F.col("place") / RUN**height))
 
 
-def _tops(nodes: DataFrame) -> DataFrame:
+def _tops(nodes: DataFrame, height: int) -> DataFrame:
     """The blocks' own roots as nodes of the next table."""
 
     def top(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
-        (root,) = _built(rows["digest"].to_pylist(), rows["size"][0].as_py())[-1]
-        return pa.table({"tree": rows["tree"][:1], "place": rows["block"][:1], "size": [-(-rows["size"][0].as_py() // BLOCK)], "digest": [root]})
+        size = rows["size"][0].as_py()
+        (root,) = _built(rows["digest"].to_pylist(), size, height)[-1]
+        return pa.table({"tree": rows["tree"][:1], "place": rows["block"][:1], "size": [-(-size // RUN**height)], "digest": [root]})
 
-    narrow = _blocks(nodes.select("tree", "place", "size", "digest"))
+    narrow = _blocks(nodes.select("tree", "place", "size", "digest"), height)
     return stored(narrow.groupBy("tree", "block").applyInArrow(top, "tree string, place long, size long, digest string"), "block_roots")
 
 
 PATHS = "tree string, place long, path array<struct<before:string,after:string>>, root string"
 
 
-def _paths(nodes: DataFrame) -> DataFrame:
+def _paths(nodes: DataFrame, height: int) -> DataFrame:
     """``(tree, place, path, root)``: the siblings on the way from each node to the root of its tree."""
-    tops = _tops(nodes)
-    above = _above(tops)
+    above = _above(_tops(nodes, height), height)
 
     def extend(rows: pa.Table, higher: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
-        levels = _built(rows["digest"].to_pylist(), rows["size"][0].as_py())
+        levels = _built(rows["digest"].to_pylist(), rows["size"][0].as_py(), height)
         rest, n = higher["path"][0].as_py(), rows.num_rows
         paths = [[{"before": b, "after": a} for b, a in _siblings(levels, k)] + rest for k in range(n)]
         kind = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
         root = pa.array(higher["root"].to_pylist() * n, pa.string())
         return pa.table({"tree": rows["tree"], "place": rows["place"], "path": pa.array(paths, kind), "root": root})
 
-    blocks = _blocks(nodes.select("tree", "place", "size", "digest"))
+    blocks = _blocks(nodes.select("tree", "place", "size", "digest"), height)
     return blocks.groupBy("tree", "block").cogroup(above.groupBy("tree", "place")).applyInArrow(extend, PATHS)
 
 
-def _above(tops: DataFrame) -> DataFrame:
+def _above(tops: DataFrame, height: int) -> DataFrame:
     """:func:`_paths` of the roots of blocks; a tree of one block has nothing above it."""
     if tops.where("size > 1").isEmpty():
         nothing = F.array().cast("array<struct<before:string,after:string>>")
         return tops.select("tree", "place", nothing.alias("path"), F.col("digest").alias("root"))
-    return stored(_paths(tops), "block_paths")
+    return stored(_paths(tops, height), "block_paths")
 
 
-def verify(docs: DataFrame, received_text: str) -> DataFrame:
+def verify(docs: DataFrame, received_text: str, height: int = LEVELS) -> DataFrame:
     """Build the tree over ``docs`` and check a received copy of every text against it.
 
     ``docs`` has ``doc_id, source, lang, n_chars, text`` and a column
@@ -139,7 +138,8 @@ def verify(docs: DataFrame, received_text: str) -> DataFrame:
 
     Any field may be null, and a null source is a source of its own, before all others.
     Rows of a source are ordered by ``doc_id``, and those that repeat one by their
-    digests; each row is a leaf.  An empty table has no rows and no root.
+    digests; each row is a leaf.  An empty table has no rows and no root.  A block has ``height`` levels,
+    which changes how the work is dealt out and not the result.
     """
     leaves = stored(
         docs.select(
@@ -149,10 +149,10 @@ def verify(docs: DataFrame, received_text: str) -> DataFrame:
         "leaves",
     )
     nodes = stored(_numbered(leaves, "tree", ["doc_id", "digest", "received"]), "numbered_leaves")
-    above = _above(_tops(nodes))
+    above = _above(_tops(nodes, height), height)
     subroots = above.where("place = 0").select(F.lit("").alias("tree"), F.col("tree").alias("source"), F.col("root").alias("digest"))
     sources = stored(_numbered(stored(subroots, "subroots"), "tree", ["source"]), "sources")
-    upper = _paths(sources).join(sources, ["tree", "place"]).select(
+    upper = _paths(sources, height).join(sources, ["tree", "place"]).select(
         F.col("source").alias("tree"), F.col("path").alias("source_path"), F.col("root").alias("all_root")
     )
     above = above.join(upper, "tree").select(
@@ -162,7 +162,7 @@ def verify(docs: DataFrame, received_text: str) -> DataFrame:
     def check(rows: pa.Table, higher: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
         leaves, received = rows["digest"].to_pylist(), rows["received"].to_pylist()
-        levels = _built(leaves, rows["size"][0].as_py())
+        levels = _built(leaves, rows["size"][0].as_py(), height)
         rest = [(step["before"], step["after"]) for step in higher["path"][0].as_py()]
         subroot, root = higher["subroot"][0].as_py(), higher["root"][0].as_py()
         proofs, folded = [], []
@@ -177,7 +177,7 @@ def verify(docs: DataFrame, received_text: str) -> DataFrame:
         })
 
     columns = "doc_id long, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
-    return _blocks(nodes).groupBy("tree", "block").cogroup(above.groupBy("tree", "place")).applyInArrow(check, columns)
+    return _blocks(nodes, height).groupBy("tree", "block").cogroup(above.groupBy("tree", "place")).applyInArrow(check, columns)
 
 
 def _ordered(column: str) -> Column:

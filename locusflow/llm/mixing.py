@@ -129,6 +129,6 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     Documents without words take none of the budget and are all kept.
     """
     taken = mix(docs, weights).groupBy("doc_id").agg(F.max(F.expr("if(size = 0, 1, taken div size)")).alias("times"))
-    times = taken.where("times > 0").select(F.col("doc_id").alias("mixed_id"), "times")
-    repeated = docs.join(times, F.col("doc_id") == F.col("mixed_id"))
-    return repeated.withColumn("times", F.explode(F.expr("sequence(1, int(times))"))).select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"))  # no column of the documents can clash with those added here
+    repeated = whole.join(taken.where("times > 0"), F.col("doc.doc_id") == F.col("doc_id"))
+    return repeated.select("doc", F.explode(F.expr("sequence(1, int(times))"))).select("doc.*")

@@ -189,6 +189,8 @@ def train(docs: DataFrame) -> Model:
     merged = texts.mapInArrow(count_words, PACKED).groupBy("part").applyInArrow(merge_words, "part int, size long, tokens long")
     found = {row["part"]: row for row in merged.collect()}  # one row for each range
     first = (0, *np.cumsum([found[k]["size"] if k in found else 0 for k in range(parts)]).tolist())
+    if first[-1] + 2 >= 1 << 32:
+        raise ValueError(f"{first[-1]} distinct words are more than a pair has room for")
     model = Model(folder, first, sum(r["tokens"] for r in found.values()), 0, USUAL_DISCOUNTS, USUAL_DISCOUNTS, 1.0)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +200,7 @@ def train(docs: DataFrame) -> Model:
     def merge_pairs(rows: pa.Table) -> pa.Table:
         part, (keys, counts) = rows["part"][0].as_py(), _merged(rows)
         put_array(folder, f"pairs-{part}", keys)
-        put_array(folder, f"pair_counts-{part}", counts.astype(np.uint32))
+        put_array(folder, f"pair_counts-{part}", counts.astype(np.uint64))
         low, high = (int(x >> 32) for x in (*_pair_starts(model.words, parts), (model.words + 1) << 32)[part : part + 2])
         context = (keys >> np.uint64(32)).astype(np.int64) - low
         put_array(folder, f"followed-{part}", np.bincount(context, counts, high - low).astype(np.uint64))
@@ -271,7 +273,7 @@ def _word_scores(model: Model, hashes: list[np.ndarray]) -> tuple[np.ndarray, np
         if asked.size:
             there = _mapped(folder, f"pairs-{k}")
             at = np.minimum(np.searchsorted(there, asked), len(there) - 1)
-            seen[cuts[k] : cuts[k + 1]] = np.where(there[at] == asked, _mapped(folder, f"pair_counts-{k}")[at], 0)
+            seen[cuts[k] : cuts[k + 1]] = np.where(there[at] == asked, _mapped(folder, f"pair_counts-{k}")[at].astype(np.int64), 0)
     paired = (_discounted(seen[place], model.pair_discounts) + left * alone) / np.maximum(followed, 1)
     return counts, plain, np.log10(np.where(followed > 0, paired, alone))
 

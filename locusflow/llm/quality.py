@@ -37,6 +37,8 @@ MEASURES = {
 }
 
 _LOW = (1 << 24) - 1
+#: Windows beyond which a text counts as long.
+LONG = 1 << 18
 
 
 def _let(value: Column, body) -> Column:
@@ -49,8 +51,26 @@ def _repeat_words(words: Column) -> Column:
 
     Windows are sorted by hash with their place in the low bits, so that equal
     ones are neighbours; then the places of repeated ones are walked in order.
+    Texts whose places need more than a few bits are sorted by whole hash and place, which takes longer.
     """
 
+    def covered(places: Column) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last"))
+        step = lambda acc, at: F.struct((acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n"), at.alias("last"))
+        return F.aggregate(places, start, step, lambda acc: acc["n"])
+
+    def count_long(windows: Column) -> Column:
+        pairs = F.sort_array(F.transform(windows, lambda w, i: F.struct(w.alias("w"), i.cast("long").alias("at"))))
+        repeated = _let(
+            pairs,
+            lambda p: F.filter(
+                p,
+                lambda x, i: F.coalesce(x["w"] == F.get(p, i + 1)["w"], F.lit(False))
+                | F.when(i > 0, x["w"] == F.get(p, i - 1)["w"]).otherwise(F.lit(False)),
+            ),
+        )
+        return covered(F.sort_array(F.transform(repeated, lambda x: x["at"])))
+
     def count(windows: Column) -> Column:
         same = lambda a, b: (F.shiftright(a, 24) == F.shiftright(b, 24)) & (
             F.get(windows, a.bitwiseAND(_LOW).cast("int")) == F.get(windows, b.bitwiseAND(_LOW).cast("int"))
@@ -65,10 +85,8 @@ def _repeat_words(words: Column) -> Column:
             ),
         )
         places = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(_LOW)))
-        start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last"))
-        step = lambda acc, at: F.struct((acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n"), at.alias("last"))
-        covered = F.aggregate(places, start, step, lambda acc: acc["n"])
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(covered)
+        counted = F.when(F.size(windows) > LONG, count_long(windows)).otherwise(covered(places))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(counted)
 
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     windows = lambda h: F.transform(

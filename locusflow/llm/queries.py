@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from locusflow.llm import automaton, bpe, embeddings, language, lines, mixing, ngrams, quality, simhash, warc
 from locusflow.llm.tables import id_bucket
-from locusflow.llm.token_counts import TokenLedger, count_tokens
-from locusflow.session import job_dir
 
 TOKENIZER = "byte_bpe_50k"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -81,13 +79,6 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from a ledger that has all documents."""
-    ledger = TokenLedger(spark, job_dir(spark, "token_ledger"))
-    ledger.commit("documents", TOKENIZER, count_tokens(read(spark, tables_dir, "documents"), ranks_path()))
-    return ledger.totals()
-
-
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that near-duplicate line removal takes out, with the line that stays for each."""
     return lines.repeated_lines(read(spark, tables_dir, "documents"))
