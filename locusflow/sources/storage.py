@@ -78,6 +78,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it where they are missing."""
+    fs, hpath = _hadoop_fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the published versions of the table at ``path``."""
     fs, folder = _hadoop_fs(spark, path)
