@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -185,7 +185,7 @@ def read_labels(path: str) -> dict[int, str]:
     return {number: token for token, number in rules["model"]["vocab"].items()} | {t["id"]: t["content"] for t in rules["added_tokens"]}
 
 
-def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
     """``(doc_id, ids)`` of every document: token ids as little-endian unsigned 32-bit integers.
 
     ``tokenizer_path`` is a tokenizer file with merges, which every executor must
@@ -194,16 +194,26 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     text counts as empty and has no ids.  Repeated rows are returned as often as they come.
 
     Nothing is shuffled: each worker compiles the automaton once and remembers
-    the ids of the fields that it met.
+    the ids of the fields that it met.  ``decoded`` adds what :func:`decode` would
+    make of the ids, without other workers for it.
     """
+    label = lambda: read_labels(tokenizer_path).__getitem__
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, known = re.compile(FIELD).findall, _fields(tokenizer_path)
         for batch in batches:
             ids = [b"".join(map(known.__getitem__, find(text.as_py() or ""))) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["decoded"] = _spelt(ids, label())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tokens, "doc_id long, ids binary")
+    schema = "doc_id long, ids binary" + (", decoded string" if decoded else "")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(tokens, schema)
+
+
+def _spelt(ids: Iterable[bytes], label: Callable[[int], str]) -> pa.Array:
+    return pa.array([" ".join(map(label, np.frombuffer(x, "<u4").tolist())) for x in ids], pa.string())
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -212,7 +222,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = read_labels(tokenizer_path).__getitem__
         for batch in batches:
-            texts = [" ".join(map(label, np.frombuffer(ids.as_py(), "<u4").tolist())) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+            texts = _spelt((ids.as_py() for ids in batch.column(1)), label)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(labels, "doc_id long, ids binary, decoded string")

@@ -40,8 +40,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document by the tokenizer whose tokens end words, decode it again, and return digests of both."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
-    encoded = automaton.encode(read(spark, tables_dir, "documents"), path)
-    return automaton.decode(encoded, path).select(
+    return automaton.encode(read(spark, tables_dir, "documents"), path, decoded=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -34,6 +34,7 @@ def test_automaton_gives_the_tokens_of_the_library(spark):
         want = known.encode(texts[doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == want
         assert decoded == known.decode(want, skip_special_tokens=False)
+    assert Counter(map(tuple, automaton.encode(rows, WORD_TOKENIZER, decoded=True).collect())) == Counter(map(tuple, found))
     assert automaton.encode(rows.where("false"), WORD_TOKENIZER).count() == 0
 
 
