@@ -123,14 +123,13 @@ def indel_length_distribution(records: DataFrame) -> DataFrame:
 _BASES = r"^[ACGTN]+\z"
 
 
-def contig_problems(records: DataFrame, catalog: DataFrame, columns: tuple[str, ...] = ("chrom", "pos", "ref", "alt")) -> DataFrame:
-    """``record_id`` and ``columns`` of every distinct record with ``problem``: the first failed check, or null if clean.
+def contig_problems(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``records`` with ``problem``: the first failed check, or null if clean.
 
     Checks in order: ``no_position``, ``unknown_contig`` (exact name),
     ``out_of_range`` (outside 1..length), ``bad_allele`` (ref or an alt part
     empty or not upper-case A/C/G/T/N; an alt part may be '*').
     """
-    recs = unique_records(records, *columns)
     cat = catalog.select("chrom", F.col("length").alias("_length"), F.lit(True).alias("_known"))
     alt_ok = F.forall(F.split("alt", ",", -1), lambda p: p.rlike(_BASES) | (p == F.lit("*")))
     problem = (
@@ -139,30 +138,18 @@ def contig_problems(records: DataFrame, catalog: DataFrame, columns: tuple[str,
         .when((F.col("pos") < 1) | (F.col("pos") > F.col("_length")), F.lit("out_of_range"))
         .when(~F.col("ref").rlike(_BASES) | ~alt_ok, F.lit("bad_allele"))
     )
-    return recs.join(cat, "chrom", "left").withColumn("problem", problem).drop("_length", "_known")
-
-
-def contig_validation_quarantine(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``record_id, chrom, pos, problem`` for records that fail a contig or allele check."""
-    return contig_problems(records, catalog).where(F.col("problem").isNotNull()).select(
-        "record_id", "chrom", "pos", "problem"
-    )
+    return records.join(cat, "chrom", "left").select(*records.columns, problem.alias("problem"))
 
 
 def split_clean_and_quarantined(records: DataFrame, catalog: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write whole clean records and quarantined ones (with their problem) to separate tables.
 
-    The check runs once: the checked rows are written to a staging layout
-    partitioned by whether a problem was found, so both outputs come from one
-    scan and one catalog join.
+    Clean records go from the scan to their table without a shuffle, copies
+    included, as they came.  Quarantined ones are few and are written once each.
     """
-    whole = tuple(c for c in records.columns if c != "record_id")
-    checked = contig_problems(records, catalog, whole).withColumn("_clean", F.col("problem").isNull())
-    staged = clean_path.rstrip("/") + "._checked"
-    checked.write.mode("overwrite").partitionBy("_clean").parquet(staged)
-    spark = records.sparkSession
-    spark.read.parquet(staged).where(F.col("_clean").cast("boolean")).drop("_clean", "problem").write.mode("overwrite").parquet(clean_path)
-    spark.read.parquet(staged).where(~F.col("_clean").cast("boolean")).drop("_clean").write.mode("overwrite").parquet(quarantine_path)
+    checked = contig_problems(records, catalog)
+    checked.where(F.col("problem").isNull()).drop("problem").write.mode("overwrite").parquet(clean_path)
+    unique_records(checked.where(F.col("problem").isNotNull())).write.mode("overwrite").parquet(quarantine_path)
 
 
 def region_query(records: DataFrame, chrom: str, start: int, end: int) -> DataFrame:

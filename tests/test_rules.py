@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from locusflow.operators.contigs import contig_summary, rename_contigs
+from locusflow.operators import records as record_ops
 from locusflow.operators import samples
 from locusflow.operators.loci import extract_first_calls
 from locusflow.plans import extract, rename, report
@@ -332,3 +333,15 @@ def test_several_samples_phased_and_unnamed(spark):
     fields = {(r.record_id, r.idx): (r.sample_id, r.gt, r.ad, r.dp) for r in samples.vcf_sample_fields(recs, files).collect()}
     assert len(fields) == 8 and fields[1, 0] == ("x", "0|1", [1, 9], 10) and fields[2, 3] == (None, "1|1", None, 5)
     assert rows_of(samples.allele_balance_outliers(recs, files)) == [(1, 0, "x", 0.9)]
+
+
+def test_clean_records_are_stored_whole_and_quarantined_ones_once(spark, scratch):
+    rows = [("a", "1", 5, "A", "T"), ("a", "1", 5, "A", "T"), ("b", "1", 11, "A", "T"), ("b", "1", 11, "A", "T"), ("c", "2", 5, "A", "T"),
+            ("d", "1", None, "A", "T"), ("e", "1", 5, "a", "T"), ("f", "1", 5, "A", "*,")]
+    table = spark.createDataFrame(rows, "record_id string, chrom string, pos long, ref string, alt string")
+    catalog = spark.createDataFrame([("1", 10)], "chrom string, length long")
+    record_ops.split_clean_and_quarantined(table, catalog, f"{scratch}/clean", f"{scratch}/quarantine")
+    clean, aside = (spark.read.parquet(f"{scratch}/{name}") for name in ("clean", "quarantine"))
+    assert [tuple(r) for r in clean.collect()] == rows[:2]
+    assert sorted((r["record_id"], r["problem"]) for r in aside.collect()) == [
+        ("b", "out_of_range"), ("c", "unknown_contig"), ("d", "no_position"), ("e", "bad_allele"), ("f", "bad_allele")]
