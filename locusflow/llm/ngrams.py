@@ -1,8 +1,9 @@
 """Interpolated modified Kneser-Ney language model of word pairs.
 
 Counting runs in Spark: tasks count words and pairs of their part and send them
-on as sorted arrays, by range; the task that gets a range merges it and writes
-it to the shared folder.  The model is a set of such sorted arrays.  Workers map
+on as sorted arrays, words by range and pairs by hash, so that the pairs of a
+common word are spread over all tasks; the task that gets a part merges it and
+writes it to the shared folder.  The model is a set of such sorted arrays.  Workers map
 them into memory and look words and pairs up by binary search, so a worker
 reads only the pages that it needs, whatever the size of the model.
 """
@@ -10,7 +11,7 @@ reads only the pages that it needs, whatever the size of the model.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -68,10 +69,9 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def _by_range(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """One row for each range of ``keys`` (ascending) that has any; range ``k`` begins at ``starts[k]``."""
-    cuts = np.append(np.searchsorted(keys, starts), len(keys))
-    parts = [k for k in range(len(starts)) if cuts[k] < cuts[k + 1]]
+def _packed_parts(keys: np.ndarray, counts: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
+    """One row for each part that has any keys; part ``k`` holds those from ``cuts[k]`` to ``cuts[k + 1]``, ascending."""
+    parts = [k for k in range(len(cuts) - 1) if cuts[k] < cuts[k + 1]]
     packed = [_packed(keys[cuts[k] : cuts[k + 1]]) for k in parts]
     tallies = [zstandard.compress(counts[cuts[k] : cuts[k + 1]].astype("<u4").tobytes(), 1) for k in parts]
     return pa.RecordBatch.from_arrays(
@@ -79,6 +79,18 @@ def _by_range(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pa.Re
     )
 
 
+def _by_range(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Ascending ``keys`` dealt out by range; range ``k`` begins at ``starts[k]``."""
+    return _packed_parts(keys, counts, np.append(np.searchsorted(keys, starts), len(keys)))
+
+
+def _dealt(pairs: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that deals ascending ``pairs`` out by hash, each part ascending, and where the parts begin and end."""
+    part = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part.astype(np.int32), kind="stable")
+    return order, np.concatenate([[0], np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))])
+
+
 def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of packed rows, ascending, with the sums of their counts."""
     keys = np.concatenate([_unpacked(x.as_py()) for x in rows["keys"]])
@@ -117,8 +129,10 @@ class Model:
 
     folder: str
     first_word: tuple[int, ...]
+    texts: int
     tokens: int
     pairs: int
+    pair_parts: frozenset[int]
     pair_discounts: tuple[float, ...]
     word_discounts: tuple[float, ...]
     unseen: float
@@ -127,6 +141,11 @@ class Model:
     def words(self) -> int:
         return self.first_word[-1]
 
+    @property
+    def first_context(self) -> tuple[int, ...]:
+        """``first_word`` with room for the beginning of a text in the last range."""
+        return (*self.first_word[:-1], self.words + 1)
+
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Numbers of ascending word hashes."""
         return _find(self.folder, "words", hashes, _hash_starts(len(self.first_word) - 1), self.first_word, self.words + 1)
@@ -136,9 +155,9 @@ def _hash_starts(parts: int) -> np.ndarray:
     return np.array([-(-(k << 64) // parts) for k in range(parts)], np.uint64)
 
 
-def _pair_starts(model_words: int, parts: int) -> np.ndarray:
-    """Pairs are numbers of 64 bits, the earlier word on top; a range holds all pairs of its earlier words."""
-    return np.array([-(-k * (model_words + 1) // parts) << 32 for k in range(parts)], np.uint64)
+#: For each word, in how many distinct pairs it comes second, and in how many it comes first
+#: that were counted once, twice, or more often.
+NEIGHBOURS = ("preceded", "followed1", "followed2", "followed3")
 
 
 @lru_cache(maxsize=4096)
@@ -169,8 +188,7 @@ def _gather(folder: str, name: str, at: np.ndarray, first: tuple[int, ...]) -> n
 def train(docs: DataFrame) -> Model:
     """Count words and pairs of the ``text`` of all ``docs`` and write the model below the shared folder.
 
-    A null text counts as empty; it still has an end.  A context's followers are
-    merged in one task as arrays of twelve bytes for each distinct one.
+    A null text counts as empty; it still has an end.  Repeated rows count each time.
     """
     spark = docs.sparkSession
     parts, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), job_dir(spark, "ngrams")
@@ -184,51 +202,56 @@ def train(docs: DataFrame) -> Model:
         part, (keys, counts) = rows["part"][0].as_py(), _merged(rows)
         put_array(folder, f"words-{part}", keys)
         put_array(folder, f"word_counts-{part}", counts.astype(np.uint64))
-        return pa.table({"part": pa.array([part], pa.int32()), "size": [len(keys)], "tokens": [int(counts.sum())]})
+        return pa.table({"part": pa.array([part], pa.int32()), "size": [len(keys)], "tokens": [int(counts.sum())], "texts": [int(counts[keys == np.uint64(END)].sum())]})
 
-    merged = texts.mapInArrow(count_words, PACKED).groupBy("part").applyInArrow(merge_words, "part int, size long, tokens long")
+    merged = texts.mapInArrow(count_words, PACKED).groupBy("part").applyInArrow(merge_words, "part int, size long, tokens long, texts long")
     found = {row["part"]: row for row in merged.collect()}  # one row for each range
     first = (0, *np.cumsum([found[k]["size"] if k in found else 0 for k in range(parts)]).tolist())
     if first[-1] + 2 >= 1 << 32:
         raise ValueError(f"{first[-1]} distinct words are more than a pair has room for")
-    model = Model(folder, first, sum(r["tokens"] for r in found.values()), 0, USUAL_DISCOUNTS, USUAL_DISCOUNTS, 1.0)
+    texts_seen, tokens = (sum(r[name] for r in found.values()) for name in ("texts", "tokens"))
+    model = Model(folder, first, texts_seen, tokens, 0, frozenset(), USUAL_DISCOUNTS, USUAL_DISCOUNTS, 1.0)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, hashes in _texts(batches, 0):
-            yield _by_range(*np.unique(_pairs(model, hashes)[0], return_counts=True), _pair_starts(model.words, parts))
+            keys, counts = np.unique(_pairs(model, hashes)[0], return_counts=True)
+            order, cuts = _dealt(keys, parts)
+            yield _packed_parts(keys[order], counts[order], cuts)
 
     def merge_pairs(rows: pa.Table) -> pa.Table:
         part, (keys, counts) = rows["part"][0].as_py(), _merged(rows)
         put_array(folder, f"pairs-{part}", keys)
         put_array(folder, f"pair_counts-{part}", counts.astype(np.uint64))
-        low, high = (int(x >> 32) for x in (*_pair_starts(model.words, parts), (model.words + 1) << 32)[part : part + 2])
-        context = (keys >> np.uint64(32)).astype(np.int64) - low
-        put_array(folder, f"followed-{part}", np.bincount(context, counts, high - low).astype(np.uint64))
-        for k in (1, 2, 3):
-            having = context[np.minimum(counts, 3) == k]
-            put_array(folder, f"followers{k}-{part}", np.bincount(having, minlength=high - low).astype(np.uint32))
-        after = _by_range(*np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True), np.array(model.first_word[:-1], np.uint64))
-        sizes = pa.array([[part, len(keys), *_tally(counts)]] + [None] * (after.num_rows - 1), pa.list_(pa.int64()))
-        return pa.Table.from_batches([after]).append_column("sizes", sizes)
+        first, second = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
+        neighbours = np.concatenate([second * np.uint64(4), first * np.uint64(4) + np.minimum(counts, 3).astype(np.uint64)])
+        starts = np.array(model.first_word[:-1], np.uint64) * np.uint64(4)
+        found = _by_range(*np.unique(neighbours, return_counts=True), starts)
+        sizes = pa.array([[part, len(keys), *_tally(counts)]] + [None] * (found.num_rows - 1), pa.list_(pa.int64()))
+        return pa.Table.from_batches([found]).append_column("sizes", sizes)
 
     pairs = texts.mapInArrow(count_pairs, PACKED).groupBy("part").applyInArrow(merge_pairs, PACKED + ", sizes array<long>")
-    pairs = stored(pairs, "ngram_followers")
+    pairs = stored(pairs, "ngram_neighbours")
 
-    def merge_followers(rows: pa.Table) -> pa.Table:
+    def merge_neighbours(rows: pa.Table) -> pa.Table:
         part, (keys, counts) = rows["part"][0].as_py(), _merged(rows)
-        preceded = np.zeros(model.first_word[part + 1] - model.first_word[part], np.uint32)
-        preceded[keys.astype(np.int64) - model.first_word[part]] = counts
-        put_array(folder, f"preceded-{part}", preceded)
-        return pa.table({"tally": pa.array([_tally(counts) + [int((counts > 2).sum())]], pa.list_(pa.int64()))})
+        low, high = model.first_context[part : part + 2]
+        found = np.zeros((high - low, len(NEIGHBOURS)), np.uint32)
+        found.reshape(-1)[keys.astype(np.int64) - 4 * low] = counts
+        for k, name in enumerate(NEIGHBOURS):
+            put_array(folder, f"{name}-{part}", found[:, k])
+        return pa.table({"tally": pa.array([_tally(found[:, 0]) + [int((found[:, 0] > 2).sum())]], pa.list_(pa.int64()))})
 
     by_pair = [row["sizes"] for row in pairs.where("sizes is not null").select("sizes").collect()]
-    by_word = [row["tally"] for row in pairs.select("part", "keys", "counts").groupBy("part").applyInArrow(merge_followers, "tally array<long>").collect()]
+    by_word = [row["tally"] for row in pairs.select("part", "keys", "counts").groupBy("part").applyInArrow(merge_neighbours, "tally array<long>").collect()]
     total = sum(size for _, size, *_ in by_pair)
     pair_discounts = discounts([sum(x) for x in zip(*(tally for _, _, *tally in by_pair))] or [0])
     tally = [sum(x) for x in zip(*by_word)] or [0] * 5
     word_discounts = discounts(tally[:4])
     unseen = (word_discounts[0] * tally[0] + word_discounts[1] * tally[1] + word_discounts[2] * tally[4]) / total if total else 1.0
-    return Model(folder, first, model.tokens, total, pair_discounts, word_discounts, unseen)
+    pair_parts = frozenset(part for part, *_ in by_pair)
+    return replace(
+        model, pairs=total, pair_parts=pair_parts, pair_discounts=pair_discounts, word_discounts=word_discounts, unseen=unseen
+    )
 
 
 def _pairs(model: Model, hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -248,7 +271,7 @@ def _discounted(counts: np.ndarray, by: tuple[float, ...]) -> np.ndarray:
 def _word_scores(model: Model, hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every word: its count in training, its log10 probability by add-0.1 counts, and by the model."""
     pairs, before, words = _pairs(model, hashes)
-    folder, parts = model.folder, len(model.first_word) - 1
+    folder = model.folder
 
     distinct, place = np.unique(words, return_inverse=True)
     counts = _gather(folder, "word_counts", distinct, model.first_word)
@@ -258,45 +281,31 @@ def _word_scores(model: Model, hashes: list[np.ndarray]) -> tuple[np.ndarray, np
         alone += _discounted(_gather(folder, "preceded", distinct, model.first_word), model.word_discounts) / model.pairs
     counts, plain, alone = counts[place], plain[place], alone[place]
 
-    starts = _pair_starts(model.words, parts)
-    first_context = (*(starts >> np.uint64(32)).astype(np.int64).tolist(), model.words + 1)
     distinct, place = np.unique(before, return_inverse=True)
-    followed = _context_values(model, "followed", distinct, first_context)
-    left = sum(d * _context_values(model, f"followers{k}", distinct, first_context) for k, d in enumerate(model.pair_discounts, 1))
-    followed, left = followed[place], np.asarray(left)[place]
+    followed, left = np.zeros(len(distinct), np.int64), np.zeros(len(distinct))
+    if model.pairs:  # each word but the end is followed as often as it occurs, and each beginning once
+        followed = np.where(distinct == model.words, model.texts, _gather(folder, "word_counts", distinct, model.first_word))
+        for name, discount in zip(NEIGHBOURS[1:], model.pair_discounts):
+            left += discount * _gather(folder, name, distinct, model.first_context)
+    followed, left = followed[place], left[place]
 
     distinct, place = np.unique(pairs, return_inverse=True)
-    seen = np.zeros(len(distinct), np.int64)
-    cuts = np.append(np.searchsorted(distinct, starts), np.searchsorted(distinct, np.uint64((model.words + 1) << 32)))
-    for k in _present(model, first_context):
-        asked = distinct[cuts[k] : cuts[k + 1]]
-        if asked.size:
-            there = _mapped(folder, f"pairs-{k}")
-            at = np.minimum(np.searchsorted(there, asked), len(there) - 1)
-            seen[cuts[k] : cuts[k + 1]] = np.where(there[at] == asked, _mapped(folder, f"pair_counts-{k}")[at].astype(np.int64), 0)
-    paired = (_discounted(seen[place], model.pair_discounts) + left * alone) / np.maximum(followed, 1)
+    seen = _pair_counts(model, distinct)[place]
+    paired = (_discounted(seen, model.pair_discounts) + left * alone) / np.maximum(followed, 1)
     return counts, plain, np.log10(np.where(followed > 0, paired, alone))
 
 
-def _present(model: Model, first_context: tuple[int, ...]) -> list[int]:
-    """Ranges of contexts that have arrays: each word but the last of a text is followed, as is the beginning."""
-    return [k for k in range(len(first_context) - 1) if first_context[k] < first_context[k + 1] and model.pairs and _exists(model.folder, k)]
-
-
-@lru_cache(maxsize=4096)
-def _exists(folder: str, part: int) -> bool:
-    try:
-        return len(_mapped(folder, f"pairs-{part}")) > 0
-    except FileNotFoundError:
-        return False
-
-
-def _context_values(model: Model, name: str, contexts: np.ndarray, first_context: tuple[int, ...]) -> np.ndarray:
-    out, cuts = np.zeros(len(contexts), np.int64), np.searchsorted(contexts, first_context)
-    for k in _present(model, first_context):
-        if cuts[k] < cuts[k + 1]:
-            out[cuts[k] : cuts[k + 1]] = _mapped(model.folder, f"{name}-{k}")[contexts[cuts[k] : cuts[k + 1]] - first_context[k]]
-    return out
+def _pair_counts(model: Model, pairs: np.ndarray) -> np.ndarray:
+    """Counts of ascending ``pairs`` in training, 0 for new ones."""
+    seen = np.zeros(len(pairs), np.int64)
+    order, cuts = _dealt(pairs, len(model.first_word) - 1)
+    for k in model.pair_parts:
+        asked = order[cuts[k] : cuts[k + 1]]
+        if asked.size:
+            there = _mapped(model.folder, f"pairs-{k}")
+            at = np.minimum(np.searchsorted(there, pairs[asked]), len(there) - 1)
+            seen[asked] = np.where(there[at] == pairs[asked], _mapped(model.folder, f"pair_counts-{k}")[at].astype(np.int64), 0)
+    return seen
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

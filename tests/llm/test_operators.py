@@ -175,6 +175,38 @@ def test_language_model_equals_its_formula_and_sums_to_one(spark, docs, nothing)
     assert ngrams.score(docs, ngrams.train(nothing)).where("n_known > 0 or isnan(score)").count() == 0
 
 
+def plain_pair_scores(training: list[list], texts: list[list]) -> list[float]:
+    """Log10 probabilities by interpolated modified Kneser-Ney smoothing of word pairs, from dictionaries."""
+    words = Counter(w for t in training for w in t)
+    pairs = Counter(p for t in training for p in zip(["<begin>", *t], t))
+    preceded = Counter(w for _, w in pairs)
+    tally = lambda counts: [sum(c == k for c in counts.values()) for k in (1, 2, 3, 4)]
+    by_pair, by_word = (ngrams.discounts(tally(c)) for c in (pairs, preceded))
+    off = lambda c, by: by[min(c, 3) - 1] if c else 0
+    unseen = sum(off(c, by_word) for c in preceded.values()) / len(pairs)
+    after, left = Counter(), Counter()
+    for (a, _), c in pairs.items():
+        after[a] += c
+        left[a] += off(c, by_pair)
+
+    def chance(a, w):
+        alone = (preceded[w] - off(preceded[w], by_word)) / len(pairs) + unseen / (len(words) + 1)
+        return (pairs[a, w] - off(pairs[a, w], by_pair) + left[a] * alone) / after[a] if after[a] else alone
+
+    return [sum(log10(chance(a, w)) for a, w in zip(["<begin>", *t], t)) for t in texts]
+
+
+def test_language_model_scores_texts_as_a_plain_one_does(spark, docs):
+    tokens = [[*(t or "").encode().lower().split(), None] for t in TEXTS]
+    common = " ".join(f"the w{i % 700}" for i in range(5000))  # one word before most others
+    more = docs.unionByName(spark.createDataFrame([(99, common, "en", None, 0, "", "")], DOCS))
+    training = [t for i, t in enumerate(tokens) if i % 3] + [[*common.encode().split(), None]]
+    model = ngrams.train(more.where("doc_id % 3 <> 0 or doc_id = 99"))
+    found = {r["doc_id"]: r["score"] for r in ngrams.score(more, model).collect()}
+    want = plain_pair_scores(training, [*tokens, training[-1]])
+    assert [found[i] for i in [*range(len(TEXTS)), 99]] == pytest.approx(want, rel=1e-9)
+
+
 def test_ledger_takes_back_deleted_and_revised_counts_and_ignores_repeated_batches(spark, docs):
     ledger = TokenLedger(spark, job_dir(spark, "ledger"))
     total = lambda: tuple(ledger.totals().agg(F.sum("docs"), F.sum("tokens")).first())
