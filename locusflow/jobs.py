@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locusflow.cohort import classifier, multisample, pairs, structure
+from locusflow.cohort import classifier, cohorts, decay, multisample, pairs, structure
 from locusflow.operators import approx, contigs, intervals, loci, panel, samples
 from locusflow.operators import manifest as manifest_ops
 from locusflow.operators import records as record_ops
-from locusflow.plans import export, extract, rename, report
+from locusflow.plans import export, extract, rename, report, withdraw
 from locusflow.functions.vcf import first_sample_depth
 from locusflow.session import job_dir
 from locusflow.sources import dictionary, storage, vcf_text
@@ -440,3 +440,30 @@ def runs_of_homozygosity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_pca_projection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return multisample.project_samples(*cohort(spark, tables_dir), "reference", 2)
+
+
+def cohort_differentiation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.differentiation(cohort(spark, tables_dir)[0])
+
+
+def merge_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the merged table, with the cohort and name of each sample beside it."""
+    calls, names = cohort(spark, tables_dir)
+    out = job_dir(spark, "merge_cohorts")
+    cohorts.merged_samples(names).write.parquet(f"{out}/samples.parquet")
+    cohorts.merge_cohorts(calls, names).write.parquet(f"{out}/variants.parquet")
+    return spark.read.parquet(f"{out}/variants.parquet")
+
+
+def withdraw_caller_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Withdraws the files of one caller version from an extraction of all files."""
+    calls = records(spark, tables_dir).where(F.col("pos").isNotNull())
+    path = storage.publish(
+        spark, loci.extract_first_calls(calls, COVERAGE, on_null="drop"), f"{job_dir(spark, 'withdraw_caller_files')}/snps.parquet"
+    )
+    faulty = manifest(spark, tables_dir).where(F.col("caller") == "callerY 1.0")
+    return withdraw.withdraw_files(spark, path, calls, faulty, COVERAGE)
+
+
+def ld_decay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decay.ld_decay(cohort(spark, tables_dir)[0])

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from locusflow import jobs
-from locusflow.cohort import pairs, structure
+from locusflow.cohort import cohorts, pairs, structure
 from locusflow.cohort.components import principal_components
 
 
@@ -99,3 +99,12 @@ def test_projection_equals_numpy(spark):
     got = {(r["cohort"], r["sample_idx"]): (r["pc1"], r["pc2"]) for r in jobs.sample_pca_projection_job(spark, tables).collect()}
     assert got.keys() == want.keys()
     assert all(np.allclose(got[k], want[k], atol=1e-6) for k in want)
+
+
+def test_merged_samples_are_placed_by_cohort_and_absent_ones_stay_unknown(spark):
+    names = spark.createDataFrame([("b", ["x", "y"]), ("a", ["x"]), ("c", [])], "cohort string, sample_names array<string>")
+    rows = [(2, "b", 5, "DP:GT", ["7:1|0"]), (1, "b", 5, "GT", ["0/0", "1/1"]), (3, "a", 6, "DP:GT", ["7:1|0", "unnamed"])]
+    records = spark.createDataFrame(rows, "record_id long, cohort string, pos long, format string, samples array<string>")
+    merged = cohorts.merge_cohorts(records.selectExpr("*", "'1' AS chrom", "'A' AS ref", "'T' AS alt"), names)
+    assert {r["pos"]: r["samples"] for r in merged.collect()} == {5: ["./.:.", "0/0:.", "1/1:."], 6: ["1|0:7", "./.:.", "./.:."]}
+    assert sorted(map(tuple, cohorts.merged_samples(names).collect())) == [(0, "a", "x"), (1, "b", "x"), (2, "b", "y")]

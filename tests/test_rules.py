@@ -14,7 +14,7 @@ from locusflow.operators.contigs import contig_summary, rename_contigs
 from locusflow.operators import records as record_ops
 from locusflow.operators import samples
 from locusflow.operators.loci import extract_first_calls
-from locusflow.plans import extract, rename, report
+from locusflow.plans import extract, rename, report, withdraw
 from locusflow.sources import dictionary, storage
 from locusflow.sources.records import CALL_RECORD_SCHEMA, MANIFEST_SCHEMA
 from locusflow.sources.text import read_lines, read_numbered_lines
@@ -345,3 +345,17 @@ def test_clean_records_are_stored_whole_and_quarantined_ones_once(spark, scratch
     assert [tuple(r) for r in clean.collect()] == rows[:2]
     assert sorted((r["record_id"], r["problem"]) for r in aside.collect()) == [
         ("b", "out_of_range"), ("c", "unknown_contig"), ("d", "no_position"), ("e", "bad_allele"), ("f", "bad_allele")]
+
+
+def test_withdrawn_files_leave_the_stored_table_as_if_never_read(spark, scratch):
+    row = lambda file, pos, dp: (pos + dp, file, 1, "1", pos, "A", "T", "GT:DP", [f"0/1:{dp}"])
+    rows = [row("a", 1, 50), row("b", 1, 60), row("a", 2, 50), row("b", 2, 5), row("a", 3, 5), row("b", 3, 70), row("a", 4, 80), row("b", 5, 80)]
+    calls = spark.createDataFrame(rows, "record_id long, file_path string, line_no long, chrom string, pos long, ref string, alt string, "
+                                  "format string, samples array<string>")
+    faulty = spark.createDataFrame([("a",), ("a",), ("c",)], "file_path string")
+    path = storage.publish(spark, extract_first_calls(calls, 40, on_null="drop"), f"{scratch}/snps")
+    changes = withdraw.withdraw_files(spark, path, calls, faulty, 40)
+    assert {(r["pos"], r["change"], r["dp"]) for r in changes.collect()} == {(1, "replaced", 60), (2, "removed", None), (3, "added", 70), (4, "removed", None)}
+    left = {(r["pos"], r["dp"]) for r in storage.parquet_scan(spark, f"{scratch}/snps").collect()}
+    assert left == {(1, 60), (3, 70), (5, 80)}
+    assert withdraw.withdraw_files(spark, f"{scratch}/snps", calls, faulty, 40).count() == 0
