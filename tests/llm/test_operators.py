@@ -311,3 +311,11 @@ def test_archives_store_equal_payloads_once(spark):
     assert all(bytes(found[i]["payload"]) == (html or "").encode() for i, _, html in rows if i > 2)
     assert {found[i]["payload_bytes"] for i in (1, 2, 3)} == {len(page.encode())}
     assert warc.archive_pages(spark, spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_pairs_of_vector_tiles_travel_by_name(spark, scratch):
+    x = np.random.default_rng(8).normal(size=(300, 16))
+    rows = [(i, 1, v) for i, v in enumerate(x.tolist())]
+    vectors = spark.createDataFrame(rows, "first_id long, copies long, embedding array<double>")
+    tiles = embeddings._tiles(vectors, embeddings.principal_axes(vectors, 16), 20, scratch).collect()
+    assert len(tiles) >= 15 and max(len(str(tuple(row))) for row in tiles) < 16 * 8  # less than one vector
