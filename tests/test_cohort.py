@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from locusflow import jobs
 from locusflow.cohort import cohorts, pairs, structure
-from locusflow.cohort.components import principal_components
+from locusflow.cohort.components import TILE, principal_components, row_components
 
 
 def cells_of(spark, x):
@@ -34,6 +34,19 @@ def test_components_of_few_directions(spark):
     assert np.allclose([got[i] for i in range(3)], [[-(2**0.5), 0], [-2 * 2**0.5, 0], [4 * 2**0.5, 0]])
 
 
+def test_components_of_samples_in_several_tiles(spark):
+    x = np.random.default_rng(3).normal(size=(6, 9))
+    numbers = [0, 1, TILE - 1, TILE, TILE + 5, 3 * TILE]
+    rows = [(j, [(n, float(x[i, j])) for i, n in enumerate(numbers)]) for j in range(9)]
+    axes, scores = row_components(spark.createDataFrame(rows, "variant int, cells array<struct<sample: int, x: double>>"), 2)
+    u, s, vt = np.linalg.svd(x)
+    want = u[:, :2] * s[:2]
+    signs = np.sign(want[np.abs(want).argmax(0), range(2)])
+    got = {r["sample"]: r["v"] for r in scores.where(F.col("sample").isin(numbers)).collect()}
+    assert np.allclose([got[n] for n in numbers], want * signs, atol=1e-6)
+    assert np.allclose([r["v"] for r in axes.orderBy("variant").collect()], vt[:2].T * signs, atol=1e-6)
+
+
 def genotypes_of(spark, g, positions):
     rows = [(f"s{i:02d}", "c1", int(p), int(g[i, j])) for j, p in enumerate(positions) for i in range(len(g)) if g[i, j] >= 0]
     return spark.createDataFrame(rows, "sample_id string, chrom string, pos long, g int")
