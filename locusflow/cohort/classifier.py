@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from locusflow.operators.panel import known_site_annotation
 from locusflow.operators.records import info_columns
+from locusflow.session import stored
 from locusflow.sources.records import unique_records
 
 FEATURES = ("qual", "qd", "mq", "fs", "mq_rank_sum", "read_pos_rank_sum", "fraction_informative_reads", "dp")
@@ -38,7 +39,7 @@ def artifact_features(records: DataFrame, known: DataFrame) -> DataFrame:
 
 def variant_artifact_scores(records: DataFrame, known: DataFrame, holdout_mod: int = 5, seed: int = 7) -> DataFrame:
     """``record_id, score``: probability of being a panel variant, in [0, 1]."""
-    data = artifact_features(records, known)
+    data = stored(artifact_features(records, known), "artifact_features")  # training reads it many times
     inputs = list(FEATURES) + [f"{c}_missing" for c in FEATURES]
     pipeline = Pipeline(
         stages=[

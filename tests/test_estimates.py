@@ -61,3 +61,12 @@ def test_cohort_outputs(spark, tables):
         assert r["dosage"] == 2 * p and chances[r["imputed_gt"]] >= max(chances.values()) - 1e-12
     kept = jobs.ld_pruning_job(spark, tables)
     assert kept.count() == kept.distinct().count() > 0
+
+
+def test_classifier_reads_features_computed_once(spark):
+    rows = [(i, "c1", i, "A", "T", 30.0 + i % 2, f"DP={i}") for i in range(1, 41)]
+    records = spark.createDataFrame(rows, "record_id long, chrom string, pos long, ref string, alt string, qual double, info string")
+    known = records.where("record_id % 2 = 0").selectExpr("chrom", "pos", "ref", "alt", "0.5 AS af", "'p' AS panel")
+    scores = classifier.variant_artifact_scores(records, known)
+    assert scores.count() == 40
+    assert all("artifact_features" in path for path in scores.inputFiles()) and scores.inputFiles()
