@@ -131,7 +131,7 @@ def pair_sums(
     group = F.pmod(F.xxhash64("chrom", "pos"), F.lit(groups)).cast("int").alias("grp")
     keys = ("grp", "low", "high")
     dealt = met.select(group, F.explode(pairs).alias("pair")).select("grp", "pair.*").where("low < high OR size(first) > 1")
-    sums = dealt.repartition(4 * TASKS, *keys).groupBy(*keys).applyInArrow(_tile_sums(size, tile_cells), "low int, high int, strip int, sums binary")
+    sums = dealt.repartition(2 * TASKS, *keys).groupBy(*keys).applyInArrow(_tile_sums(size, tile_cells), "low int, high int, strip int, sums binary")
     numbers = sums.groupBy("low", "high", "strip").applyInArrow(
         _strip_pairs(tiles, size, min_shared, min_ibs), "a int, b int, n_shared long, dist_sum long"
     )
