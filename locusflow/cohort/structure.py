@@ -115,16 +115,15 @@ def _pair_sums(window: int, group: int):
         start = int(pdf["grp"].iloc[0]) * group
         _, sample = np.unique(pdf["sample_id"].to_numpy(dtype=object), return_inverse=True)
         place = pdf["rank"].to_numpy() - start
-        g, called = np.zeros((2, group + window, sample.max() + 1))
+        g, called = np.zeros((2, group + window, sample.max() + 1), np.float32)  # exact: sums stay far below 2 ** 24
         g[place, sample], called[place, sample] = pdf["g"], 1
-        found = []
-        for distance in range(1, window):
-            first, second = slice(0, group), slice(distance, group + distance)
-            both = (called[first] * called[second]).sum(1)
-            at = np.flatnonzero(both)
-            sums = [(p[first] * q[second]).sum(1)[at] for p, q in ((g, called), (called, g), (g * g, called), (called, g * g), (g, g))]
-            found.append(np.column_stack([at + start, at + start + distance, both[at], *sums]))
-        pairs = pd.DataFrame(np.vstack(found), columns=["a", "b", "n", "x", "y", "xx", "yy", "xy"]).astype({"a": int, "b": int, "n": int})
+        both = called[:group] @ called.T
+        first, second = np.nonzero(both)
+        near = (second > first) & (second < first + window)
+        first, second = first[near], second[near]
+        products = [p[:group] @ q.T for p, q in ((g, called), (called, g), (g * g, called), (called, g * g), (g, g))]
+        found = np.column_stack([first + start, second + start, *[p[first, second].astype(float) for p in (both, *products)]])
+        pairs = pd.DataFrame(found, columns=["a", "b", "n", "x", "y", "xx", "yy", "xy"]).astype({"a": int, "b": int, "n": int})
         pairs.insert(0, "chrom", pdf["chrom"].iloc[0])
         return pairs
 
@@ -145,7 +144,9 @@ def linked_loci(genotypes: DataFrame, window: int, r2_max: float, group: int = 2
         F.explode(F.sequence(F.greatest(reached, F.lit(0)), own)).alias("grp"),
         F.pmod(F.xxhash64("sample_id"), F.lit(tiles)).alias("tile"),
     )
-    sums = dealt.groupBy("chrom", "grp", "tile").applyInPandas(_pair_sums(window, group), PAIR_SCHEMA)
+    # A fixed number of tasks: by their bytes alone, Spark would give a few tasks all of the products.
+    tasks = 16 * genotypes.sparkSession.sparkContext.defaultParallelism
+    sums = dealt.repartition(tasks, "chrom", "grp", "tile").groupBy("chrom", "grp", "tile").applyInPandas(_pair_sums(window, group), PAIR_SCHEMA)
     total = sums.groupBy("chrom", "a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "x", "y", "xx", "yy", "xy")])
     n, x, y = F.col("n"), F.col("x"), F.col("y")
     shared, spread = n * F.col("xy") - x * y, (n * F.col("xx") - x * x) * (n * F.col("yy") - y * y)
