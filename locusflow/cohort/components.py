@@ -3,7 +3,8 @@
 The matrix is stored as one row per variant with its known cells, already
 centred, so that an absent cell counts as 0.  A block of vectors over the
 samples is multiplied by the matrix and its transpose until its leading
-directions no longer move (subspace iteration).  Each step reads the rows once
+directions no longer move (subspace iteration, accelerated by the Chebyshev
+recurrence where eigenvalues lie close together).  Each step reads the rows once
 and shuffles one sum of vectors per task.  The vectors lie in the shared folder
 in tiles of samples; only square matrices as wide as the block reach the driver.
 """
@@ -34,10 +35,19 @@ TOLERANCE, MAX_STEPS = 1e-13, 200
 
 
 class _Vectors:
-    """Vectors over the samples: the tiles in files, times a small matrix; random ones where there are no files."""
+    """Vectors over the samples: the tiles in files, times a small matrix; random ones where there are no files.
 
-    def __init__(self, folder: str, width: int, files: dict[int, str] | None = None, turn: np.ndarray | None = None):
-        self.folder, self.width, self.files, self.turn, self.kept = folder, width, files, turn, {}
+    A file holds three blocks: the next vectors, those before them, and the matrix times those before them.
+    """
+
+    def __init__(self, folder: str, width: int, files: dict[int, str] | None = None, turn: np.ndarray | None = None, block: int = 0):
+        self.folder, self.width, self.files, self.turn, self.block, self.kept = folder, width, files, turn, block, {}
+
+    def read(self, number: int, block: int) -> np.ndarray:
+        if number not in (self.files or {}):
+            return np.zeros((TILE, self.width))
+        size = len(self.turn)
+        return map_array(self.folder, self.files[number])[:, block * size : (block + 1) * size] @ self.turn
 
     def tile(self, number: int) -> np.ndarray:
         if number not in self.kept:
@@ -45,10 +55,8 @@ class _Vectors:
                 self.kept.clear()
             if self.files is None:
                 self.kept[number] = np.random.default_rng(number).normal(size=(TILE, self.width))
-            elif number in self.files:
-                self.kept[number] = map_array(self.folder, self.files[number]) @ self.turn
             else:
-                self.kept[number] = np.zeros((TILE, self.turn.shape[1]))
+                self.kept[number] = self.read(number, self.block)
         return self.kept[number]
 
 
@@ -78,8 +86,12 @@ def _images(rows: int, parts: list, vectors: _Vectors, width: int) -> np.ndarray
     return total
 
 
-def _moved(rows: DataFrame, vectors: _Vectors, width: int) -> tuple[dict[int, str], np.ndarray]:
-    """Vectors times the matrix and its transpose: the file of each tile, and ``[q v]' [q v]`` of vectors before and after."""
+def _moved(rows: DataFrame, vectors: _Vectors, width: int, damped: float) -> tuple[dict[int, str], np.ndarray]:
+    """Vectors times the matrix and its transpose: the file of each tile, and the inner products of all vectors.
+
+    Those are the vectors before and after, and the next ones, in which directions
+    of eigenvalues up to ``damped`` do not grow.
+    """
     folder = vectors.folder
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +116,16 @@ def _moved(rows: DataFrame, vectors: _Vectors, width: int) -> tuple[dict[int, st
         for batch in batches:
             for part in batch.column("v"):
                 total += np.frombuffer(part.as_py()).reshape(TILE, width)
-        put_array(folder, name, total)
-        both = np.hstack([vectors.tile(tile), total])
+        before = vectors.tile(tile)
+        following = total - damped / 2 * before - damped**2 / 16 * vectors.read(tile, 1)
+        put_array(folder, name, np.hstack([following, before, total]))
+        both = np.hstack([before, total, following])
         yield pa.RecordBatch.from_arrays([pa.array([tile]), pa.array([name]), pa.array([(both.T @ both).tobytes()])], ["tile", "name", "products"])
 
     tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism  # each task adds up its rows before the shuffle
     sums = rows.select("cells").coalesce(tasks).mapInArrow(multiply, "tile long, v binary")
     found = sums.groupBy("tile").applyInArrow(add_up, "tile long, name string, products binary").collect()
-    products = sum((np.frombuffer(r["products"]).reshape(2 * width, -1) for r in found), np.zeros((2 * width, 2 * width)))
+    products = sum((np.frombuffer(r["products"]).reshape(3 * width, -1) for r in found), np.zeros((3 * width, 3 * width)))
     return {r["tile"]: r["name"] for r in found}, products
 
 
@@ -128,20 +142,21 @@ def row_components(rows: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     Samples are numbered from 0.  Scores are returned for all numbers of a tile, also those without cells.
     """
     spark, width = rows.sparkSession, k + EXTRA
-    vectors = _Vectors(job_dir(spark, "pca_vectors"), width)
+    vectors, damped = _Vectors(job_dir(spark, "pca_vectors"), width), 0.0
     for step in range(MAX_STEPS):
-        files, products = _moved(rows, vectors, width)
-        inner, squared = products[:width, width:], products[width:, width:]
+        files, products = _moved(rows, vectors, width, damped)
+        inner, squared, following = products[:width, width : 2 * width], products[width : 2 * width, width : 2 * width], products[2 * width :, 2 * width :]
         values, turned = np.linalg.eigh((inner + inner.T) / 2)
         values, turned = values[::-1], turned[:, ::-1]
         left = np.einsum("ij,ik,kj->j", turned, squared, turned) - values**2
         if step and (left[:k] <= TOLERANCE * max(values[0], 0) ** 2).all():
             break
-        vectors = _Vectors(vectors.folder, width, files, _orthonormal(squared))
+        vectors = _Vectors(vectors.folder, width, files, _orthonormal(following))
+        damped = max(values[-1], 0.0) if step else 0.0  # the first vectors are not orthonormal
 
     found = values[:k] > max(values[0], 0) * 1e-12
     narrow = turned[:, :k] * np.where(found, 1 / np.sqrt(np.where(found, values[:k], 1)), 0)
-    scores = _Vectors(vectors.folder, k, files, narrow)
+    scores = _Vectors(vectors.folder, k, files, narrow, block=2)
     before = np.eye(width) if vectors.turn is None else vectors.turn
     last = _Vectors(vectors.folder, k, vectors.files, before @ narrow)
 

@@ -29,7 +29,7 @@ def standardized_genotypes(genotypes: DataFrame) -> DataFrame:
 
 
 def _component_scores(records: DataFrame, manifest: DataFrame, k: int) -> DataFrame:
-    genotypes = standardized_genotypes(biallelic_genotypes(records, manifest))
+    genotypes = standardized_genotypes(stored(biallelic_genotypes(records, manifest), "genotypes"))
     cells = genotypes.select(F.col("sample_id").alias("sample"), F.struct("chrom", "pos").alias("variant"), F.col("z").alias("x"))
     return principal_components(stored(cells, "genotypes"), k)[1]
 

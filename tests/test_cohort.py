@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from locusflow import jobs
-from locusflow.cohort import cohorts, pairs, structure
+from locusflow.cohort import cohorts, components, pairs, structure
 from locusflow.cohort.components import TILE, principal_components, row_components
 
 
@@ -47,6 +47,16 @@ def test_components_of_samples_in_several_tiles(spark):
     assert np.allclose([r["v"] for r in axes.orderBy("variant").collect()], vt[:2].T * signs, atol=1e-6)
 
 
+def test_components_of_close_eigenvalues_take_few_steps(spark, monkeypatch):
+    x, steps, moved = np.random.default_rng(7).normal(size=(200, 300)), [], components._moved
+    monkeypatch.setattr(components, "_moved", lambda *args: steps.append(1) or moved(*args))
+    _, scores = principal_components(cells_of(spark, x), 2)
+    u, s, _ = np.linalg.svd(x)
+    got = np.array([r["v"] for r in scores.orderBy("sample").collect()])
+    assert np.allclose(np.abs(got), np.abs(u[:, :2] * s[:2]), atol=1e-4)
+    assert len(steps) < 25
+
+
 def genotypes_of(spark, g, positions):
     rows = [(f"s{i:02d}", "c1", int(p), int(g[i, j])) for j, p in enumerate(positions) for i in range(len(g)) if g[i, j] >= 0]
     return spark.createDataFrame(rows, "sample_id string, chrom string, pos long, g int")
@@ -89,6 +99,25 @@ def test_pair_sums_whatever_the_tiles(spark):
         assert len(got) == len(want) and {(r[0], r[1]): (r[2], r[3]) for r in got} == want
 
 
+def test_pair_sums_of_loci_with_few_and_many_calls(spark):
+    rng = np.random.default_rng(4)
+    g = np.where(rng.random((70, 40)) < np.linspace(0.02, 0.9, 40), rng.integers(0, 3, (70, 40)), -1)
+    want = {}
+    for a in range(70):
+        for b in range(a + 1, 70):
+            both = (g[a] >= 0) & (g[b] >= 0)
+            n, dist = both.sum(), np.abs(g[a] - g[b])[both].sum()
+            if n >= 8 and (n - dist / 2) / n >= 0.6:
+                want[f"s{a:02d}", f"s{b:02d}"] = (n, dist)
+    got = pairs.pair_sums(genotypes_of(spark, g, range(40)), min_shared=8, min_ibs=0.6).collect()
+    assert want and len(got) == len(want) and {(r[0], r[1]): (r[2], r[3]) for r in got} == want
+
+
+def test_groups_of_loci_are_dealt_to_a_fixed_number_of_tasks(spark):
+    genotypes = spark.createDataFrame([("s", "c", 0, 1)], "sample_id string, chrom string, rank long, g int")
+    assert "REPARTITION_BY_NUM" in structure.linked_loci(genotypes, 6, 0.2)._jdf.queryExecution().toString()
+
+
 def test_projection_equals_numpy(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     records, names = jobs.cohort(spark, tables)
