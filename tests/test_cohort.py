@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from locusflow import jobs
-from locusflow.cohort import cohorts, components, pairs, structure
+from locusflow.cohort import cohorts, components, multisample, pairs, structure
 from locusflow.cohort.components import TILE, principal_components, row_components
 
 
@@ -143,6 +143,19 @@ def test_projection_equals_numpy(spark):
     assert all(np.allclose(got[k], want[k], atol=1e-6) for k in want)
 
 
+def test_projection_stores_a_row_for_each_variant_not_each_genotype(spark, monkeypatch):
+    calls = [["0/0", "0/1", "1/1", "./."], ["1|1", "0/0", "0/1", "0/0"], ["0/1", "1/1", "0/0", "0/1"]]
+    rows = [(10 * i + p, c, "1", p, "A", "T", "GT", gts) for i, c in enumerate("ab") for p, gts in enumerate(calls)]
+    records = spark.createDataFrame(
+        rows, "record_id long, cohort string, chrom string, pos long, ref string, alt string, format string, samples array<string>"
+    )
+    names = spark.createDataFrame([(c, list("wxyz")) for c in "ab"], "cohort string, sample_names array<string>")
+    tables, plain = [], multisample.stored
+    monkeypatch.setattr(multisample, "stored", lambda df, name: tables.append(plain(df, name)) or tables[-1])
+    assert multisample.project_samples(records, names, "a").count() == 4
+    assert tables and all(table.count() <= len(rows) for table in tables)
+
+
 def test_merged_samples_are_placed_by_cohort_and_absent_ones_stay_unknown(spark):
     names = spark.createDataFrame([("b", ["x", "y"]), ("a", ["x"]), ("c", [])], "cohort string, sample_names array<string>")
     rows = [(2, "b", 5, "DP:GT", ["7:1|0"]), (1, "b", 5, "GT", ["0/0", "1/1"]), (3, "a", 6, "DP:GT", ["7:1|0", "unnamed"])]
