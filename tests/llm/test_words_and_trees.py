@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,6 +39,22 @@ def test_automaton_gives_the_tokens_of_the_library(spark):
     assert automaton.encode(rows.where("false"), WORD_TOKENIZER).count() == 0
 
 
+def test_each_distinct_field_is_encoded_once(monkeypatch):
+    met = Counter()
+    encoded = automaton._Encoder.encoded
+    monkeypatch.setattr(automaton._Encoder, "encoded", lambda self, field: met.update([field]) or encoded(self, field))
+    monkeypatch.setattr(automaton, "PART_BYTES", 64)
+    texts = ["Für  élan, ÀÉÎ ª²x÷ \u00a0ÿ", None, "", "for the élan, " * 9, "İx ŒUVRE ǅ\u00adz ȟ Ƞ ſ", "the the"] * 4
+    known, encoder = Tokenizer.from_file(WORD_TOKENIZER), automaton._Encoder(WORD_TOKENIZER)
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    parts = list(automaton._parts([rows, rows.slice(0, 0)]))
+    assert len(parts) > 4 and sum(part.num_rows for part in parts) == len(texts)
+    ids = [x for part in parts for x in encoder.encode(part.column(1)).to_pylist()]
+    want = [known.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids] == want
+    assert set(met.values()) == {1}
+
+
 def test_automaton_equals_merging_by_rank():
     merges = [("a", "b"), ("b", "a"), ("a", "a"), ("ab", "a"), ("aa", "b"), ("ba", "ba"), ("c", "ab"), ("x", "y")]
     vocabulary = {token: k for k, token in enumerate(["a", "b", "c", *(a + b for a, b in merges)])}
