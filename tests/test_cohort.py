@@ -163,3 +163,44 @@ def test_merged_samples_are_placed_by_cohort_and_absent_ones_stay_unknown(spark)
     merged = cohorts.merge_cohorts(records.selectExpr("*", "'1' AS chrom", "'A' AS ref", "'T' AS alt"), names)
     assert {r["pos"]: r["samples"] for r in merged.collect()} == {5: ["./.:.", "0/0:.", "1/1:."], 6: ["1|0:7", "./.:.", "./.:."]}
     assert sorted(map(tuple, cohorts.merged_samples(names).collect())) == [(0, "a", "x"), (1, "b", "x"), (2, "b", "y")]
+
+
+def homozygous_case(spark, monkeypatch, share_het):
+    """Runs of 70 samples over 120 variants in blocks of 100 bases, those of a plain loop, and how many stretches were stored."""
+    rng = np.random.default_rng(6)
+    positions = np.sort(rng.integers(1, 900, 120))
+    kinds = rng.choice(["0|0", "1/1", "0|1", "./1"], (120, 70), p=[0.7 - share_het, 0.2, share_het, 0.1])
+    rows = [(j, "a", "1", int(p), "A", f"T{j:03d}", "DP:GT", [f"7:{gt}" for gt in kinds[j]]) for j, p in enumerate(positions)]
+    rows[50] = (*rows[50][:7], rows[50][7][:66])  # the last samples are absent
+    rows[51] = (*rows[51][:6], "DP", rows[51][7])  # no genotypes at all
+    rows += [(500, *rows[3][1:7], ["7:0|1"] * 70), (501, "unnamed", *rows[3][2:]), (502, "a", "1", None, *rows[3][4:])]
+    records = spark.createDataFrame(
+        rows, "record_id long, cohort string, chrom string, pos long, ref string, alt string, format string, samples array<string>"
+    )
+    names = spark.createDataFrame([("a", [f"s{i}" for i in range(69)]), ("unnamed", [])], "cohort string, sample_names array<string>")
+    want = set()
+    for i in range(69):
+        run = []
+        for j in [*range(120), None]:
+            gt = "0|1" if j is None else "./." if j == 51 or (j == 50 and i >= 66) else kinds[j, i]
+            if gt == "0|1":
+                if len(run) >= 10:
+                    want.add(("a", i, f"s{i}", "1", int(run[0]), int(run[-1]), len(run)))
+                run = []
+            elif "." not in gt:
+                run.append(positions[j])
+    tables, plain = [], multisample.stored
+    monkeypatch.setattr(multisample, "stored", lambda df, name: tables.append(plain(df, name)) or tables[-1])
+    got = [tuple(r) for r in multisample.homozygous_runs(records, names, 10, block=100).collect()]
+    return got, want, sum(table.count() for table in tables)
+
+
+def test_homozygous_runs_across_blocks_and_missing_genotypes(spark, monkeypatch):
+    got, want, _ = homozygous_case(spark, monkeypatch, 0.06)
+    assert want and len(got) == len(want) and set(got) == want
+
+
+def test_homozygous_runs_store_no_stretch_that_is_too_short(spark, monkeypatch):
+    got, want, stretches = homozygous_case(spark, monkeypatch, 0.5)
+    assert len(got) == len(want) and set(got) == want
+    assert stretches <= 69 * 9 * 2 + len(want)  # the first and the last one of each sample and block
